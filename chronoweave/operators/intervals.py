@@ -327,3 +327,45 @@ def overlapping_pairs(
         F.greatest("a_id", "b_id").alias("right_id"),
         (F.least("a_e", "b_e") - F.col("b_s")).alias("overlap_length"),
     )
+
+
+def label_rows(
+    df: DataFrame, keys, start: str, end: str, num_buckets: int | None = None
+) -> DataFrame:
+    """Each input row with the bounds of the merged range holding it.
+
+    Adds ``group_start`` and ``group_end``.  The merge runs on distinct
+    intervals; rows find their range by an equi-join on the interval, so many
+    copies of one interval do not gather in one window.
+    """
+    keys = _keys(keys)
+    labelled = label_ranges(df, keys, start, end, num_buckets)
+    bounds = labelled.groupBy(*keys, "range_ord").agg(
+        F.min("start").alias("group_start"), F.max("end").alias("group_end")
+    )
+    per_interval = _join_on(labelled.select(*keys, "start", "end", "range_ord"), bounds, keys + ["range_ord"])
+    per_interval = per_interval.withColumnRenamed("start", "_s").withColumnRenamed("end", "_e")
+    rows = df.withColumn("_s", F.col(start)).withColumn("_e", F.col(end))
+    out = _join_on(rows, per_interval, keys + ["_s", "_e"])
+    return out.drop("_s", "_e", "range_ord")
+
+
+def split_by_day(
+    ranges: DataFrame, keys, start: str = "start", end: str = "end", day_length: float = 86400.0
+) -> DataFrame:
+    """Cut disjoint ranges at day boundaries.
+
+    Day ``d`` covers ``[d * day_length, (d + 1) * day_length)``.  Returns
+    ``keys, day, covered_length`` for pieces longer than zero.
+    """
+    keys = _keys(keys)
+    L = F.lit(float(day_length))
+    days = F.sequence(F.floor(F.col(start) / L), F.floor(F.col(end) / L))
+    pieces = ranges.select(*keys, start, end, F.explode(days).alias("day"))
+    length = F.least(F.col(end), (F.col("day") + 1) * L) - F.greatest(F.col(start), F.col("day") * L)
+    return (
+        pieces.select(*keys, F.col("day").cast("int").alias("day"), length.alias("_len"))
+        .filter(F.col("_len") > 0)
+        .groupBy(*keys, "day")
+        .agg(F.sum("_len").alias("covered_length"))
+    )
