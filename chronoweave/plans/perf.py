@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoweave.functions.times import utc_hour
 from chronoweave.functions.tags import extract_tags, tag, tag_boolean, tag_integer
 from chronoweave.operators import records as rec
 from chronoweave.operators import windows as win
@@ -134,7 +135,7 @@ def process_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_result_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per UTC hour, app, process and outcome."""
     t = perf_tag_columns(spark, data_dir).filter(F.col("event_time").isNotNull())
-    return t.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "app_name", "process", "process_result").agg(
+    return t.groupBy(utc_hour("event_time").alias("hour"), "app_name", "process", "process_result").agg(
         F.count(F.lit(1)).alias("count")
     )
 
@@ -144,7 +145,7 @@ def distinct_echo_tokens_approx(spark: SparkSession, data_dir: str) -> DataFrame
     t = perf_tag_columns(spark, data_dir).filter(
         F.col("event_time").isNotNull() & F.col("echo_token").isNotNull()
     )
-    g = t.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "app_name").agg(
+    g = t.groupBy(utc_hour("event_time").alias("hour"), "app_name").agg(
         F.count(F.lit(1)).alias("n"), F.approx_count_distinct("echo_token", DISTINCT_RSD).alias("_d")
     )
     return g.select("hour", "app_name", "n", F.least("n", "_d").alias("distinct_tokens"))
@@ -161,7 +162,7 @@ def top_apps_per_minute(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 def level_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records per UTC hour, app and log level."""
     t = kafka_perf_ingest(spark, data_dir).filter(F.col("event_time").isNotNull())
-    return t.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "app_name", "level").agg(
+    return t.groupBy(utc_hour("event_time").alias("hour"), "app_name", "level").agg(
         F.count(F.lit(1)).alias("count")
     )
 
