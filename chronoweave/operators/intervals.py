@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoweave.functions.intervals import interval_valid
+from chronoweave.operators.joins import null_safe_join
 
 _B = "_bucket"
 _N = "_copies"
@@ -44,27 +45,8 @@ def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Null-safe equi-join on ``cols`` keeping one copy of each key column."""
-    r = right
-    renamed = {}
-    for c in cols:
-        renamed[c] = f"__r_{c}"
-        r = r.withColumnRenamed(c, renamed[c])
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(r[renamed[c]])
-    out = left.join(r, cond, how)
-    if how in ("inner", "left", "left_outer"):
-        return out.drop(*renamed.values())
-    return out
+    return null_safe_join(left, right, cols, how)
 
 
 def split_valid(df: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
