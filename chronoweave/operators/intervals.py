@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from chronoweave.functions.intervals import interval_valid
 from chronoweave.operators.joins import null_safe_join
+from chronoweave.session import checkpoint_root
 
 _B = "_bucket"
 _N = "_copies"
@@ -88,6 +89,7 @@ def _bucketed(df: DataFrame, keys: list[str], order: Sequence[str], num_buckets:
     bucketed = df.repartitionByRange(n, *keys, *order).withColumn(_B, F.spark_partition_id())
     # The bucket of a row must be the same in every branch that reads it; a
     # reliable checkpoint fixes it (and cuts the lineage) once.
+    checkpoint_root(df.sparkSession)
     return bucketed.checkpoint(eager=True)
 
 
@@ -199,6 +201,26 @@ def merge_intervals(
     )
 
 
+def covered_duration(
+    df: DataFrame, keys, start: str, end: str, floor: float | None = None, invalid: str = "error",
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Covered length per key, applying an invalid-interval policy first.
+
+    ``invalid="error"`` fails the job on a NULL endpoint or a reversed
+    interval; ``invalid="drop"`` leaves such rows out.  Returns
+    ``keys, covered_length``.
+    """
+    return covered_length(check_valid(df, start, end, invalid), keys, start, end, floor, num_buckets)
+
+
+def merge_intervals_by_key(
+    df: DataFrame, keys, start: str, end: str, invalid: str = "error", num_buckets: int | None = None,
+) -> DataFrame:
+    """Maximal disjoint ranges per key, applying an invalid-interval policy first."""
+    return merge_intervals(check_valid(df, start, end, invalid), keys, start, end, num_buckets)
+
+
 def merge_intervals_global(df: DataFrame, start: str, end: str, num_buckets: int | None = None) -> DataFrame:
     """Merge all intervals of the table, whatever their key."""
     return merge_intervals(df, [], start, end, num_buckets)

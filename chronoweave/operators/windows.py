@@ -39,6 +39,21 @@ def tumbling_window_count(df: DataFrame, time: str, keys: Sequence[str], size: s
     return sliding_window_count(df, time, keys, size, None)
 
 
+def finalized_window_count(
+    stream: DataFrame, time: str, keys: Sequence[str], size: str = "1 minute", slide: str | None = "10 seconds",
+    delay: str | None = "1 minute",
+) -> DataFrame:
+    """Sliding window counts that a stream emits once each, when final.
+
+    Written in append mode, a window's row is emitted when the watermark
+    (latest event time minus ``delay``) passes the window's end, and its state
+    is freed then; records behind the watermark are dropped.  Pass
+    ``delay=None`` when the stream already carries a watermark on ``time``.
+    """
+    timed = stream if delay is None else event_time_watermark(stream, time, delay)
+    return sliding_window_count(timed, time, keys, size, slide)
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence, k: int, rank: str = "rank"
 ) -> DataFrame:

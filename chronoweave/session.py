@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,16 +15,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs put streaming checkpoints and written intermediate tables there, so a
-    lost executor never takes state with it.  The setting must be present:
-    a machine-local fallback would not survive on a cluster.
+    lost executor never takes state with it.  On a cluster the setting must be
+    present: a machine-local folder would not survive a lost executor.  Only a
+    ``local[...]`` session, whose executors all live on one machine, gets a
+    fresh folder of its own when none is named.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder shared by the cluster"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chronoweave-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
