@@ -206,6 +206,33 @@ def _lag_rows(m: DataFrame) -> DataFrame:
     )
 
 
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending host, how far payload event times sit from broker append times.
+
+    Lag is the broker append time minus the payload's event time, in seconds.
+    A host with many negative lags stamps records after they were appended: its
+    clock runs ahead.  A long positive tail means a clock behind or slow
+    delivery.  Copies of a record count once.  Returns ``host, n, n_ahead,
+    ahead_share, min_lag, p50, p99, max_lag``; the two quantiles are
+    approximate, the rest exact.
+    """
+    landed = landed_perf(perf_messages(spark, data_dir))
+    lag = (F.unix_micros("kafka_time") - F.unix_micros("event_time")) / F.lit(1e6)
+    rows = landed.filter(F.col("host").isNotNull() & F.col("event_time").isNotNull()).select("host", lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.99], QUANTILE_ACCURACY)
+    per_host = rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("lag") < 0, 1)).alias("n_ahead"),
+        F.min("lag").alias("min_lag"),
+        q.alias("_q"),
+        F.max("lag").alias("max_lag"),
+    )
+    return per_host.select(
+        "host", "n", "n_ahead", (F.col("n_ahead") / F.col("n")).alias("ahead_share"), "min_lag",
+        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"), "max_lag",
+    )
+
+
 def perf_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy of every payload, with the number of copies."""
     m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "timestamp", "value")

@@ -153,6 +153,23 @@ def range_depth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return iv.depth_profile(valid_ranges(spark, data_dir), [], "start", "end")
 
 
+def owner_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, the most of its valid intervals open at one instant, and the first such instant.
+
+    Intervals are closed, so two that touch are open together at the shared
+    instant.  The depth comes from the bucketed sweep (no owner's instants
+    gather in one task) and the peak is a struct maximum, combined map-side.
+    Returns ``owner, peak, peak_at, n_ranges``.
+    """
+    v = valid_ranges(spark, data_dir)
+    depth = iv.depth_profile(v, "owner", "start", "end")
+    peak = depth.groupBy("owner").agg(F.max(F.struct("open_count", (-F.col("t")).alias("neg_t"))).alias("_p"))
+    n = v.groupBy("owner").agg(F.count(F.lit(1)).alias("n_ranges"))
+    return peak.join(n, "owner").select(
+        "owner", F.col("_p.open_count").alias("peak"), (-F.col("_p.neg_t")).alias("peak_at"), "n_ranges"
+    )
+
+
 JOBS = {
     "merge_ranges_global": merge_ranges_global,
     "merge_ranges_by_owner": merge_ranges_by_owner,
@@ -165,4 +182,5 @@ JOBS = {
     "range_durations": range_durations,
     "owner_daily_utilization": owner_daily_utilization,
     "range_depth_timeline": range_depth_timeline,
+    "owner_concurrency_peak": owner_concurrency_peak,
 }

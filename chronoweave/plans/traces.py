@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronoweave.functions.intervals import interval_summary, interval_valid
-from chronoweave.functions.json import encode_json
+from chronoweave.functions.json import apply_json_schema, encode_json
 from chronoweave.operators import intervals as iv
 from chronoweave.operators import spans as sp
+from chronoweave.operators.joins import null_safe_join
 from chronoweave.session import read_table
 from chronoweave.sources.sinks import preview, write_table
 
@@ -170,6 +172,35 @@ def trace_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service named on span lines, the busy time its spans give the traces it serves.
+
+    A span's service is the one its lines name (the least name when they
+    differ; NULL when none does).  Per trace and service the union length of
+    that service's valid spans is measured, then summed over traces, next to
+    the busy time of those traces: ``share`` is the part of their busy time
+    that the service alone keeps busy.  Both measures use the skew-safe
+    interval sweep, so a long trace is not gathered in one task.  Returns
+    ``service, n_traces, n_spans, busy_time, traces_busy_time, share``.
+    """
+    schema = T.StructType(sp.SPAN_EVENT_SCHEMA.fields + [T.StructField("service", T.StringType())])
+    events = span_lines(spark, data_dir).select(*apply_json_schema(F.col("line"), schema)).filter("_is_object")
+    spans_ = sp.assemble_spans(sp.identified(events), extra={"service": F.min("service")})
+    valid = spans_.filter(interval_valid("start", "end"))
+    per_service = iv.covered_length(valid, ["root_id", "service"], "start", "end")
+    per_trace = iv.covered_length(valid, "root_id", "start", "end").withColumnRenamed("covered_length", "trace_busy")
+    totals = per_service.join(per_trace, "root_id").groupBy("service").agg(
+        F.count(F.lit(1)).alias("n_traces"),
+        F.sum("covered_length").alias("busy_time"),
+        F.sum("trace_busy").alias("traces_busy_time"),
+    )
+    n_spans = valid.groupBy("service").agg(F.count(F.lit(1)).alias("n_spans"))
+    share = F.when(F.col("traces_busy_time") > 0, F.col("busy_time") / F.col("traces_busy_time"))
+    return null_safe_join(totals, n_spans, ["service"]).select(
+        "service", "n_traces", "n_spans", "busy_time", "traces_busy_time", share.alias("share")
+    )
+
+
 def busy_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of busy time over all traces."""
     b = trace_busy_time(spark, data_dir)

@@ -136,3 +136,19 @@ def test_top_apps_per_minute(spark, case):
             want[(s, i)] = (a, -negn)
     got = {(_ts(r.window_start), r["rank"]): (r.app_name, r["count"]) for r in perf.top_apps_per_minute(spark, d).collect()}
     assert got == want
+
+
+def test_host_clock_skew(spark, case):
+    d, recs = case
+    lags = defaultdict(list)
+    for r in recs.values():
+        if r["is_object"] and r["host"] is not None and r["event_time"] is not None:
+            lags[r["host"]].append((r["kafka_time"] - r["event_time"]).total_seconds())
+    got = perf.host_clock_skew(spark, d).collect()
+    assert {g.host for g in got} == set(lags)
+    for g in got:
+        vals = lags[g.host]
+        assert g.n == len(vals)
+        assert g.n_ahead == sum(1 for v in vals if v < 0)
+        assert abs(g.min_lag - min(vals)) < 1e-6 and abs(g.max_lag - max(vals)) < 1e-6
+        assert ref.rank_ok(vals, 0.5, g.p50) and ref.rank_ok(vals, 0.99, g.p99)
