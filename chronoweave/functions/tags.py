@@ -43,13 +43,36 @@ def tag(tags: Column | str, key: str) -> Column:
     return _c(tags).getItem(key)
 
 
-def tag_integer(tags: Column | str, key: str) -> Column:
-    """A tag holding an optional sign and digits, as bigint; NULL otherwise."""
-    v = tag(tags, key)
+def tag_value(text: Column | str, key: str) -> Column:
+    """One tag's value read straight from the text; the last one wins, NULL when absent.
+
+    Equal to ``tag(extract_tags(text), key)`` but with one scan for one key,
+    so jobs that need a few tags do not build the whole map.  A key never
+    holds ``<``, ``>`` or ``=``, so ``<key=`` can only open a tag of that key.
+    """
+    if any(ch in key for ch in "<>=") or "\\E" in key:
+        raise ValueError(f"not a tag key: {key!r}")
+    pattern = "<\\Q" + key + "\\E=([^<>]*)>"
+    return F.try_element_at(F.regexp_extract_all(_c(text), F.lit(pattern), 1), F.lit(-1))
+
+
+def integer_value(value: Column | str) -> Column:
+    """A tag value holding an optional sign and digits, as bigint; NULL otherwise."""
+    v = _c(value)
     return F.when(F.regexp_like(v, F.lit(r"^[+-]?[0-9]+$")), v.try_cast("bigint"))
 
 
-def tag_boolean(tags: Column | str, key: str) -> Column:
-    """A tag that is exactly 'true' or 'false', as boolean; NULL otherwise."""
-    v = tag(tags, key)
+def boolean_value(value: Column | str) -> Column:
+    """A tag value that is exactly 'true' or 'false', as boolean; NULL otherwise."""
+    v = _c(value)
     return F.when(v == "true", F.lit(True)).when(v == "false", F.lit(False))
+
+
+def tag_integer(tags: Column | str, key: str) -> Column:
+    """A tag of a tag map holding an optional sign and digits, as bigint; NULL otherwise."""
+    return integer_value(tag(tags, key))
+
+
+def tag_boolean(tags: Column | str, key: str) -> Column:
+    """A tag of a tag map that is exactly 'true' or 'false', as boolean; NULL otherwise."""
+    return boolean_value(tag(tags, key))

@@ -54,10 +54,34 @@ PERF_LANDED_SCHEMA = T.StructType(
 
 
 def distinct_records(df: DataFrame, id_cols: Sequence[str] = RECORD_ID) -> DataFrame:
-    """One row per record id.  Project first: copies are equal in every column."""
+    """One row per record id, for wide rows such as the raw payload.
+
+    A sort-based aggregate on the id; columns a later step does not use are
+    pruned from it.  Copies are equal in every column, so any copy will do.
+    """
     return df.dropDuplicates(list(id_cols))
 
 
+def distinct_fields(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per record id, for narrow rows: the id and a few fields derived from the record.
+
+    Copies of a record are equal in every column, and so is anything parsed
+    from them, so grouping on all columns leaves one row per id.  It is a
+    hash aggregate, combined map-side, that shuffles only these columns:
+    parse and project first, so the payload never crosses the network.
+
+    Columns in ``carry`` (fixed-width ones: times, numbers, flags) ride along
+    as aggregate values rather than grouping keys.  A later filter on them,
+    such as the not-NULL test of a time window, then stays after the
+    de-duplication instead of being pushed into the parse, where the parse
+    would be repeated for it.  Columns must be groupable (no maps).
+    """
+    keys = [c for c in df.columns if c not in carry]
+    if not carry:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in carry]).select(*df.columns)
+
+
 def decode_value(df: DataFrame, col: str = "value", keep: Sequence[str] = RECORD_ID) -> DataFrame:
     """Payload bytes as UTF-8 text (invalid bytes become U+FFFD), other columns dropped."""
     return df.select(*keep, utf8_text(col).alias("value_text"))
@@ -81,30 +105,31 @@ def parse_payload(
     return out
 
 
+def payload_digest(records: DataFrame, value: str = "value") -> DataFrame:
+    """Replace the payload by its SHA-256 digest and length (NULL payload: NULL digest)."""
+    rest = [c for c in records.columns if c != value]
+    return records.select(*rest, F.sha2(F.col(value), 256).alias("_digest"), F.length(value).alias("_len"))
+
+
 def first_copies(
-    records: DataFrame, order: Sequence[str] = ("timestamp", "partition", "offset"),
-    value: str = "value", keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
+    digested: DataFrame, order: Sequence[str] = ("timestamp", "partition", "offset"),
+    keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
 ) -> DataFrame:
     """Keep the first copy of every payload, with the number of copies.
 
-    Copies are records with equal, non-NULL payload bytes.  Records are
-    grouped by a SHA-256 digest and length of the payload, so the shuffle
-    carries 40 bytes per record instead of the payload; the first copy by
-    ``order`` is taken with a struct minimum, which combines map-side, so a
-    payload delivered very many times stays cheap.  NULL payloads are never
-    copies of each other and each gives a row with ``n_copies`` 1.
+    Copies are records with equal, non-NULL payload bytes.  Records come with
+    a digest and length of the payload (see :func:`payload_digest`), so the
+    shuffle carries 40 bytes per record instead of the payload; the first
+    copy by ``order`` is taken with a struct minimum, which combines map-side,
+    so a payload delivered very many times stays cheap.  NULL payloads are
+    never copies of each other and each gives a row with ``n_copies`` 1.
     """
     order = list(order)
     rest = [c for c in keep if c not in order]
-    with_digest = records.select(
-        *dict.fromkeys([*keep, *order]),
-        F.sha2(F.col(value), 256).alias("_digest"),
-        F.length(value).alias("_len"),
-    )
-    nonnull = with_digest.filter(F.col("_digest").isNotNull())
+    nonnull = digested.filter(F.col("_digest").isNotNull())
     first = nonnull.groupBy("_digest", "_len").agg(
         F.min(F.struct(*order, *rest)).alias("_first"), F.count(F.lit(1)).alias("n_copies")
     )
     kept = first.select(*[F.col(f"_first.{c}").alias(c) for c in keep], "n_copies")
-    nulls = with_digest.filter(F.col("_digest").isNull()).select(*keep, F.lit(1).cast("long").alias("n_copies"))
+    nulls = digested.filter(F.col("_digest").isNull()).select(*keep, F.lit(1).cast("long").alias("n_copies"))
     return kept.unionByName(nulls)

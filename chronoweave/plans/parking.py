@@ -76,6 +76,26 @@ def parking_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return pk.match_parking(pk.first_in_events(ins(spark, data_dir)), outs(spark, data_dir))
 
 
+def parking_token_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token's in event, how many out events it produced and how their parking times spread.
+
+    Every statistic combines map-side, so a token that holds a large share of
+    all out events never gathers its rows in one task.  Hotel, supplier and
+    in time come from the token's first in event, so they are constant per
+    token.  Returns ``token, hotel, supplier, in_time, n_outs, first_out,
+    last_out, min_parking_time, max_parking_time, avg_parking_time``.
+    """
+    t = parking_times(spark, data_dir)
+    return t.groupBy("token", "hotel", "supplier", "in_time").agg(
+        F.count(F.lit(1)).alias("n_outs"),
+        F.min("out_time").alias("first_out"),
+        F.max("out_time").alias("last_out"),
+        F.min("parking_time").alias("min_parking_time"),
+        F.max("parking_time").alias("max_parking_time"),
+        F.avg("parking_time").alias("avg_parking_time"),
+    )
+
+
 def parking_unmatched_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, the out events that have no in event."""
     first = pk.first_in_events(ins(spark, data_dir)).select("token")
@@ -224,6 +244,7 @@ def parking_results_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = {
     "parking_events_typed": parking_events_typed,
     "parking_times": parking_times,
+    "parking_token_fanout": parking_token_fanout,
     "parking_unmatched_outs": parking_unmatched_outs,
     "parking_time_stats_by_hotel": parking_time_stats_by_hotel,
     "parking_time_quantiles": parking_time_quantiles,

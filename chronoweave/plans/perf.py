@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoweave.functions.times import utc_hour
-from chronoweave.functions.tags import extract_tags, tag, tag_boolean, tag_integer
+from chronoweave.functions.tags import boolean_value, extract_tags, integer_value, tag_value
 from chronoweave.operators import records as rec
 from chronoweave.operators import windows as win
 from chronoweave.session import read_table
@@ -32,11 +32,27 @@ def decode_kafka_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.decode_value(rec.distinct_records(m))
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record row (copies included) with the four payload fields."""
+    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "value")
+    return rec.parse_payload(m, rec.PERF_PAYLOAD_SCHEMA).drop("_is_object")
+
+
 def perf_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-field payload of every record, readable or not."""
     m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "value")
-    p = rec.parse_payload(rec.distinct_records(m), rec.PERF_PAYLOAD_SCHEMA)
-    return p.drop("_is_object")
+    return rec.parse_payload(rec.distinct_records(m), rec.PERF_PAYLOAD_SCHEMA).drop("_is_object")
+
+
+def perf_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The record id and a few payload fields (``event_time`` for the time) of every record.
+
+    Fields are parsed before copies are removed, so the de-duplicating
+    shuffle carries only these columns.
+    """
+    parsed = _parsed(spark, data_dir).withColumnRenamed("timestamp", "event_time")
+    carry = [f for f in fields if f == "event_time"]
+    return rec.distinct_fields(parsed.select(*rec.RECORD_ID, *fields), carry=carry)
 
 
 def perf_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,28 +68,28 @@ def kafka_perf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_perf(messages: DataFrame) -> DataFrame:
     """Records with a JSON object payload as typed rows (batch or stream)."""
     m = messages.select(*rec.RECORD_ID, F.col("timestamp").alias("kafka_time"), "value")
-    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
     if not messages.isStreaming:
-        p = rec.distinct_records(p)
+        m = rec.distinct_records(m)
+    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
     return p.filter("_is_object").drop("_is_object")
 
 
 def unreadable_perf(messages: DataFrame) -> DataFrame:
     """Records whose payload is NULL, not JSON or not a JSON object."""
-    m = messages.select(*rec.RECORD_ID, "value")
+    m = rec.distinct_records(messages.select(*rec.RECORD_ID, "value"))
     p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "value"))
     return p.filter(~F.col("_is_object")).select(*rec.RECORD_ID, "value")
 
 
 def sliding_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per 60 s window sliding every 10 s, per ip and app."""
-    r = perf_records(spark, data_dir)
+    r = perf_fields(spark, data_dir, "ip", "app_name", "event_time")
     return win.sliding_window_count(r, "event_time", ["ip", "app_name"], "60 seconds", "10 seconds")
 
 
 def tumbling_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per one-minute window, per ip and app."""
-    r = perf_records(spark, data_dir)
+    r = perf_fields(spark, data_dir, "ip", "app_name", "event_time")
     return win.tumbling_window_count(r, "event_time", ["ip", "app_name"], "60 seconds")
 
 
@@ -87,23 +103,31 @@ def extract_message_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_columns(records: DataFrame) -> DataFrame:
-    """Chosen perf tags as typed columns next to app, ip and event time."""
-    t = extract_tags("message")
-    r = records.withColumn("_tags", t)
-    return r.select(
+    """Chosen perf tags as typed columns next to app, ip and event time.
+
+    Each tag is read straight from the message, so no tag map is built.
+    """
+    m = F.col("message")
+    return records.select(
         *rec.RECORD_ID, "app_name", "ip", "event_time",
-        tag("_tags", "process").alias("process"),
-        tag("_tags", "process.result").alias("process_result"),
-        tag_integer("_tags", "process.duration").alias("process_duration"),
-        tag("_tags", "channel").alias("channel"),
-        tag("_tags", "supplier").alias("supplier"),
-        tag("_tags", "echo.token").alias("echo_token"),
-        tag_boolean("_tags", "force.sell").alias("force_sell"),
+        tag_value(m, "process").alias("process"),
+        tag_value(m, "process.result").alias("process_result"),
+        integer_value(tag_value(m, "process.duration")).alias("process_duration"),
+        tag_value(m, "channel").alias("channel"),
+        tag_value(m, "supplier").alias("supplier"),
+        tag_value(m, "echo.token").alias("echo_token"),
+        boolean_value(tag_value(m, "force.sell")).alias("force_sell"),
     )
 
 
 def perf_tag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_columns(perf_records(spark, data_dir))
+    """Tag columns of every distinct record.
+
+    Tags are read before copies are removed, so the de-duplicating shuffle
+    carries the few tag columns rather than whole messages.
+    """
+    parsed = _parsed(spark, data_dir).withColumnRenamed("timestamp", "event_time")
+    return rec.distinct_fields(tag_columns(parsed), carry=("event_time", "process_duration", "force_sell"))
 
 
 def process_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +177,7 @@ def distinct_echo_tokens_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_apps_per_minute(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every minute, the ``k`` apps with the most records."""
-    r = perf_records(spark, data_dir).filter(F.col("app_name").isNotNull())
+    r = perf_fields(spark, data_dir, "app_name", "event_time").filter(F.col("app_name").isNotNull())
     counts = win.tumbling_window_count(r, "event_time", ["app_name"], "60 seconds")
     top = win.top_k_per_group(counts, ["window_start"], [F.col("count").desc(), F.col("app_name")], k)
     return top.select("window_start", F.col("rank").cast("int"), "app_name", "count")
@@ -198,10 +222,13 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lag_rows(m: DataFrame) -> DataFrame:
-    d = rec.distinct_records(m.withColumnRenamed("timestamp", "kafka_time"))
-    p = rec.parse_payload(d, rec.PERF_PAYLOAD_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
+    p = rec.parse_payload(
+        m.withColumnRenamed("timestamp", "kafka_time"), rec.PERF_PAYLOAD_SCHEMA,
+        keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time",
+    )
+    d = rec.distinct_fields(p.select(*rec.RECORD_ID, "kafka_time", "app_name", "event_time"), carry=("event_time",))
     lag = (F.unix_micros("kafka_time") - F.unix_micros("event_time")) / F.lit(1e6)
-    return p.filter(F.col("app_name").isNotNull() & F.col("event_time").isNotNull()).select(
+    return d.filter(F.col("app_name").isNotNull() & F.col("event_time").isNotNull()).select(
         "app_name", lag.alias("lag")
     )
 
@@ -216,7 +243,11 @@ def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead_share, min_lag, p50, p99, max_lag``; the two quantiles are
     approximate, the rest exact.
     """
-    landed = landed_perf(perf_messages(spark, data_dir))
+    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, F.col("timestamp").alias("kafka_time"), "value")
+    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
+    landed = rec.distinct_fields(
+        p.filter("_is_object").select(*rec.RECORD_ID, "kafka_time", "host", "event_time"), carry=("event_time",)
+    )
     lag = (F.unix_micros("kafka_time") - F.unix_micros("event_time")) / F.lit(1e6)
     rows = landed.filter(F.col("host").isNotNull() & F.col("event_time").isNotNull()).select("host", lag.alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.99], QUANTILE_ACCURACY)
@@ -236,7 +267,7 @@ def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def perf_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy of every payload, with the number of copies."""
     m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "timestamp", "value")
-    return rec.first_copies(rec.distinct_records(m))
+    return rec.first_copies(rec.distinct_fields(rec.payload_digest(m)))
 
 
 JOBS = {

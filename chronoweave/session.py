@@ -44,5 +44,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table of a data folder, spread over the cores when small."""
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread_small_scan(df):
+    """Spread a scan with fewer splits than the session's cores over all of them.
+
+    A file split is the unit of scan parallelism, so a small table stored as
+    one row group is read by one task, and everything before its first
+    shuffle (payload parsing, partial aggregation) runs on one core.  Only
+    such scans, which are smaller than ``cores x spark.sql.files.maxPartitionBytes``,
+    get a round-robin repartition; a large scan already has many splits and is
+    left as it is.  Filters and column pruning still reach the Parquet reader.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
