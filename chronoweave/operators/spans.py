@@ -89,9 +89,11 @@ def collect_intervals(
 ) -> DataFrame:
     """Gather each key's spans into one array of structs sorted by start, end.
 
+    ``keys`` is a column name or a list of them.
     ``fields`` adds more struct fields after ``start`` and ``end`` (they take
     part in the sort order after them).
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     elem = F.struct(F.col(start).alias("start"), F.col(end).alias("end"), *[F.col(f) for f in fields])
     return spans.groupBy(*keys).agg(F.sort_array(F.collect_list(elem)).alias(name))
 

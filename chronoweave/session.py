@@ -48,17 +48,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
+# A scan is spread only when it has at most this many splits, i.e. at most
+# 64 x spark.sql.files.maxPartitionBytes (8 GiB at the default 128 MiB).
+MAX_SPREAD_SPLITS = 64
+
+
 def spread_small_scan(df):
-    """Spread a scan with fewer splits than the session's cores over all of them.
+    """Spread a small scan with fewer splits than the session's cores over all of them.
 
     A file split is the unit of scan parallelism, so a small table stored as
     one row group is read by one task, and everything before its first
-    shuffle (payload parsing, partial aggregation) runs on one core.  Only
-    such scans, which are smaller than ``cores x spark.sql.files.maxPartitionBytes``,
-    get a round-robin repartition; a large scan already has many splits and is
-    left as it is.  Filters and column pruning still reach the Parquet reader.
+    shuffle (payload parsing, partial aggregation) runs on one core.  Such a
+    scan gets a round-robin repartition when it has fewer splits than the
+    session has cores and no more than :data:`MAX_SPREAD_SPLITS`, so the
+    extra shuffle never moves more than a few GiB; a large scan already has
+    many splits and is left as it is.  Filters and column pruning still
+    reach the Parquet reader.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= MAX_SPREAD_SPLITS:
         return df.repartition(cores)
     return df

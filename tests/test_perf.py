@@ -152,3 +152,69 @@ def test_host_clock_skew(spark, case):
         assert g.n_ahead == sum(1 for v in vals if v < 0)
         assert abs(g.min_lag - min(vals)) < 1e-6 and abs(g.max_lag - max(vals)) < 1e-6
         assert ref.rank_ok(vals, 0.5, g.p50) and ref.rank_ok(vals, 0.99, g.p99)
+
+
+def _hour(t):
+    return t.replace(minute=0, second=0, microsecond=0)
+
+
+def test_hourly_counts_and_failure_rates(spark, case):
+    d, recs = case
+    by_result, levels, fails = Counter(), Counter(), defaultdict(lambda: [0, 0, 0])
+    for r in recs.values():
+        t = ref.tags(r["message"]) or {}
+        if r["event_time"] is not None:
+            by_result[(_hour(r["event_time"]), r["app_name"], t.get("process"), t.get("process.result"))] += 1
+            if r["is_object"]:
+                levels[(_hour(r["event_time"]), r["app_name"], r["level"])] += 1
+        if t.get("process.result") is not None:
+            f = fails[(t.get("supplier"), t.get("channel"))]
+            f[0] += 1
+            f[1] += t["process.result"] == "Fail"
+            f[2] += t["process.result"] == "Timeout"
+    got = {(_ts(r.hour), r.app_name, r.process, r.process_result): r["count"]
+           for r in perf.process_result_hourly(spark, d).collect()}
+    assert got == dict(by_result)
+    got = {(_ts(r.hour), r.app_name, r.level): r["count"] for r in perf.level_counts_hourly(spark, d).collect()}
+    assert got == dict(levels)
+    got = {(r.supplier, r.channel): (r.n, r.n_fail, r.n_timeout, r.fail_rate)
+           for r in perf.supplier_failure_rates(spark, d).collect()}
+    assert got == {k: (n, a, b, (a + b) / n) for k, (n, a, b) in fails.items()}
+
+
+def test_process_sliding_counts(spark, case):
+    d, recs = case
+    want = Counter()
+    for r in recs.values():
+        t = ref.tags(r["message"]) or {}
+        if r["event_time"] is None or t.get("process") is None:
+            continue
+        for s in ref.window_starts(r["event_time"], 60, 10):
+            want[(s, r["app_name"], t["process"], t.get("process.result"))] += 1
+    got = {(_ts(r.window_start), r.app_name, r.process, r.process_result): r["count"]
+           for r in perf.process_sliding_counts(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_distinct_tokens_and_lag_quantiles(spark, case):
+    d, recs = case
+    tokens, lags = defaultdict(list), defaultdict(list)
+    for r in recs.values():
+        t = ref.tags(r["message"]) or {}
+        if r["event_time"] is not None and t.get("echo.token") is not None:
+            tokens[(_hour(r["event_time"]), r["app_name"])].append(t["echo.token"])
+        if r["event_time"] is not None and r["app_name"] is not None:
+            lags[r["app_name"]].append((r["kafka_time"] - r["event_time"]).total_seconds())
+    got = perf.distinct_echo_tokens_approx(spark, d).collect()
+    assert {(_ts(g.hour), g.app_name) for g in got} == set(tokens)
+    for g in got:
+        vals = tokens[(_ts(g.hour), g.app_name)]
+        exact = len(set(vals))
+        assert g.n == len(vals)
+        assert abs(g.distinct_tokens - exact) <= max(2, 0.05 * exact)
+    got = perf.ingest_lag_quantiles(spark, d).collect()
+    assert {g.app_name for g in got} == set(lags)
+    for g in got:
+        vals = lags[g.app_name]
+        assert g.n == len(vals) and abs(g.max_lag - max(vals)) < 1e-6
+        assert ref.rank_ok(vals, 0.5, g.p50) and ref.rank_ok(vals, 0.99, g.p99)
