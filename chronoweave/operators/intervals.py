@@ -302,17 +302,33 @@ def depth_profile(
     )
 
 
+def pair_bucket_width(df: DataFrame, start: str, end: str, quantile: float = 0.9) -> float:
+    """A time bucket width for :func:`overlapping_pairs`: the ``quantile`` of interval lengths.
+
+    With buckets about one typical interval wide, most intervals are listed
+    in one or two buckets, and two intervals that meet in a bucket mostly do
+    overlap, so a dense key does not produce many candidate pairs that are
+    then thrown away.  Only this one number reaches the driver.
+    """
+    length = F.col(end) - F.col(start)
+    w = df.select(F.percentile_approx(length, quantile, 1000).alias("w")).first()["w"]
+    return float(w) if w is not None and w > 0 else 1.0
+
+
 def overlapping_pairs(
-    df: DataFrame, keys, id_col: str, start: str, end: str, bucket_width: float = 60.0
+    df: DataFrame, keys, id_col: str, start: str, end: str, bucket_width: float | None = None
 ) -> DataFrame:
     """Every pair of one key's closed intervals that overlap, touching included.
 
     An interval join: each interval is listed in every time bucket it covers,
     and is probed with its start at the one bucket holding it; a pair is found
-    once, at the bucket of the later start.  Returns ``keys, left_id,
+    once, at the bucket of the later start.  The width defaults to
+    :func:`pair_bucket_width` of the input.  Returns ``keys, left_id,
     right_id, overlap_length`` with ``left_id < right_id``.
     """
     keys = _keys(keys)
+    if bucket_width is None:
+        bucket_width = pair_bucket_width(df, start, end)
     w = F.lit(float(bucket_width))
     cover = df.select(
         *keys, F.col(id_col).alias("a_id"), F.col(start).alias("a_s"), F.col(end).alias("a_e"),

@@ -111,7 +111,7 @@ def range_union_length_global(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overlapping_range_pairs(spark: SparkSession, data_dir: str, bucket_width: float = 60.0) -> DataFrame:
+def overlapping_range_pairs(spark: SparkSession, data_dir: str, bucket_width: float | None = None) -> DataFrame:
     """Every pair of one owner's valid intervals that overlap or touch."""
     return iv.overlapping_pairs(valid_ranges(spark, data_dir), "owner", "range_id", "start", "end", bucket_width)
 

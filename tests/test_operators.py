@@ -97,3 +97,17 @@ def test_finalized_window_count_on_a_table_counts_every_window(spark):
     out = win.finalized_window_count(df, "t", ["k"], "20 seconds", "10 seconds", delay="1 minute")
     got = sorted((r.k, r.window_start.second, r.window_start.minute, r["count"]) for r in out.collect())
     assert got == [("x", 0, 0, 2), ("x", 10, 0, 1), ("x", 50, 59, 1), ("y", 0, 1, 1), ("y", 50, 0, 1)]
+
+
+@pytest.mark.parametrize("width", [None, 0.5, 7.0, 1000.0])
+def test_overlapping_pairs_match_brute_force_for_any_bucket_width(spark, width):
+    rows = [(i, k, s, e) for i, (k, s, e) in enumerate(_random_rows(5, 200))]
+    df = spark.createDataFrame(rows, "id long, k string, s long, e long")
+    got = sorted((r.left_id, r.right_id, r.overlap_length)
+                 for r in iv.overlapping_pairs(df, "k", "id", "s", "e", width).collect())
+    want = sorted(
+        (a[0], b[0], min(a[3], b[3]) - max(a[2], b[2]))
+        for a in rows for b in rows
+        if a[0] < b[0] and a[1] == b[1] and a[2] <= b[3] and b[2] <= a[3]
+    )
+    assert got == want
