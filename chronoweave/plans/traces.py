@@ -143,6 +143,19 @@ def trace_merged_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("root_id", "start", "end", F.col("n_ranges").alias("n_spans"))
 
 
+def trace_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trace's idle gaps between its merged busy ranges, longest first.
+
+    Gaps come from the consecutive merged ranges of the skew-safe sweep, as an
+    equi-join of each range with the next, so a trace with very many spans is
+    never gathered in one task; the order is a global, range-partitioned sort.
+    Returns ``root_id, gap_start, gap_end, gap_length``.
+    """
+    merged = iv.merge_intervals(valid_spans(spark, data_dir), "root_id", "start", "end")
+    gaps = iv.range_gaps(merged, "root_id")
+    return gaps.orderBy("root_id", F.col("gap_length").desc(), "gap_start")
+
+
 def trace_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hull, busy time and idle time inside the hull, per trace."""
     v = valid_spans(spark, data_dir)
