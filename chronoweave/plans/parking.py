@@ -96,6 +96,26 @@ def parking_token_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PARKING_TIME_BOUND_MS = 15_000
+
+
+def parking_time_over_bound(spark: SparkSession, data_dir: str, bound_ms: int = PARKING_TIME_BOUND_MS) -> DataFrame:
+    """Per supplier and channel, how many parking times exceed ``bound_ms`` and what share that is.
+
+    A service-level report over the matched out events; the counts combine
+    map-side.  Returns ``supplier, channel, n, n_over, over_share, bound_ms``.
+    """
+    t = parking_times(spark, data_dir)
+    g = t.groupBy("supplier", "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("parking_time") > F.lit(bound_ms), 1)).alias("n_over"),
+    )
+    return g.select(
+        "supplier", "channel", "n", "n_over", (F.col("n_over") / F.col("n")).alias("over_share"),
+        F.lit(bound_ms).cast("bigint").alias("bound_ms"),
+    )
+
+
 def parking_unmatched_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, the out events that have no in event."""
     first = pk.first_in_events(ins(spark, data_dir)).select("token")
@@ -245,6 +265,7 @@ JOBS = {
     "parking_events_typed": parking_events_typed,
     "parking_times": parking_times,
     "parking_token_fanout": parking_token_fanout,
+    "parking_time_over_bound": parking_time_over_bound,
     "parking_unmatched_outs": parking_unmatched_outs,
     "parking_time_stats_by_hotel": parking_time_stats_by_hotel,
     "parking_time_quantiles": parking_time_quantiles,
