@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chronoweave.functions.json import apply_json_schema, iso_date, log_time_utc
-from chronoweave.functions.tags import extract_tags, tag
+from chronoweave.functions.tags import extract_tags, tag_value
 from chronoweave.functions.times import millis_between, utc_date
 from chronoweave.operators import parking as pk
 from chronoweave.operators.ordering import with_position
@@ -191,20 +191,26 @@ def tagged_lines_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parking_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parking times from tagged in and out service log lines."""
-    t = tagged_lines_tags(spark, data_dir)
-    proc = tag("tags", "process")
+    """Parking times from tagged in and out service log lines.
+
+    Each needed tag is read straight from the line, so no tag map is built
+    (a pushed-down filter on the process tag would otherwise build it twice).
+    """
+    t = read_table(spark, data_dir, "tagged_lines")
+    line = F.col("line")
+    proc = tag_value(line, "process")
     in_lines = t.select(
-        "line_no", tag("tags", "token").alias("token"), log_time_utc(tag("tags", "in.time")).alias("in_time"),
-        tag("tags", "supplier").alias("supplier"), tag("tags", "hotel").alias("hotel"),
-        iso_date(tag("tags", "check.in")).alias("check_in"), proc.alias("process"),
+        "line_no", tag_value(line, "token").alias("token"), log_time_utc(tag_value(line, "in.time")).alias("in_time"),
+        tag_value(line, "supplier").alias("supplier"), tag_value(line, "hotel").alias("hotel"),
+        iso_date(tag_value(line, "check.in")).alias("check_in"), proc.alias("process"),
     ).filter((F.col("process") == "ParkingInTime") & F.col("token").isNotNull() & F.col("in_time").isNotNull())
     first = in_lines.groupBy("token").agg(
         F.min(F.struct("in_time", "line_no", "supplier", "hotel", "check_in")).alias("_f")
     ).select("token", "_f.in_time", "_f.supplier", "_f.hotel", "_f.check_in")
     out_lines = t.select(
-        "line_no", tag("tags", "token").alias("token"), log_time_utc(tag("tags", "out.time")).alias("out_time"),
-        tag("tags", "channel").alias("channel"), proc.alias("process"),
+        "line_no", tag_value(line, "token").alias("token"),
+        log_time_utc(tag_value(line, "out.time")).alias("out_time"),
+        tag_value(line, "channel").alias("channel"), proc.alias("process"),
     ).filter((F.col("process") == "ParkingOutTime") & F.col("token").isNotNull() & F.col("out_time").isNotNull())
     j = out_lines.join(first, "token")
     return j.select(
