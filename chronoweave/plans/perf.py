@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.functions.times import utc_hour
+from chronoweave.functions.times import utc_hour, utc_minute
 from chronoweave.functions.tags import boolean_value, extract_tags, integer_value, tag_value
 from chronoweave.operators import records as rec
 from chronoweave.operators import windows as win
@@ -233,6 +233,29 @@ def _lag_rows(m: DataFrame) -> DataFrame:
     )
 
 
+def partition_lag_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition and minute of broker append time: records and their delivery lag.
+
+    Lag is the broker append time minus the payload's event time, in seconds;
+    records without a readable event time count in ``n`` but not in the lag
+    columns.  A partition whose lag climbs while others stay flat is falling
+    behind.  Copies of a record count once.  Returns ``topic, partition,
+    minute, n, n_timed, min_lag, avg_lag, max_lag``.
+    """
+    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, F.col("timestamp").alias("kafka_time"), "value")
+    p = rec.parse_payload(m, rec.PERF_PAYLOAD_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
+    d = rec.distinct_fields(p.select(*rec.RECORD_ID, "kafka_time", "event_time"), carry=("event_time",))
+    lag = (F.unix_micros("kafka_time") - F.unix_micros("event_time")) / F.lit(1e6)
+    minute = utc_minute("kafka_time")
+    return d.groupBy("topic", "partition", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(lag).alias("n_timed"),
+        F.min(lag).alias("min_lag"),
+        F.avg(lag).alias("avg_lag"),
+        F.max(lag).alias("max_lag"),
+    )
+
+
 def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending host, how far payload event times sit from broker append times.
 

@@ -185,6 +185,13 @@ def trace_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembled spans with the service their lines name (least name; NULL when none)."""
+    schema = T.StructType(sp.SPAN_EVENT_SCHEMA.fields + [T.StructField("service", T.StringType())])
+    events = span_lines(spark, data_dir).select(*apply_json_schema(F.col("line"), schema)).filter("_is_object")
+    return sp.assemble_spans(sp.identified(events), extra={"service": F.min("service")})
+
+
 def service_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service named on span lines, the busy time its spans give the traces it serves.
 
@@ -196,10 +203,7 @@ def service_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     interval sweep, so a long trace is not gathered in one task.  Returns
     ``service, n_traces, n_spans, busy_time, traces_busy_time, share``.
     """
-    schema = T.StructType(sp.SPAN_EVENT_SCHEMA.fields + [T.StructField("service", T.StringType())])
-    events = span_lines(spark, data_dir).select(*apply_json_schema(F.col("line"), schema)).filter("_is_object")
-    spans_ = sp.assemble_spans(sp.identified(events), extra={"service": F.min("service")})
-    valid = spans_.filter(interval_valid("start", "end"))
+    valid = service_spans(spark, data_dir).filter(interval_valid("start", "end"))
     per_service = iv.covered_length(valid, ["root_id", "service"], "start", "end")
     per_trace = iv.covered_length(valid, "root_id", "start", "end").withColumnRenamed("covered_length", "trace_busy")
     totals = per_service.join(per_trace, "root_id").groupBy("service").agg(
@@ -214,6 +218,29 @@ def service_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SPAN_OUTLIER_QUANTILE = 0.99
+
+
+def span_length_outliers(spark: SparkSession, data_dir: str, quantile: float = SPAN_OUTLIER_QUANTILE) -> DataFrame:
+    """Valid spans longer than their service's ``quantile`` of span length, to find stuck calls.
+
+    The per-service threshold is an approximate percentile, a partial
+    aggregate, so a busy service is summarised map-side; the small threshold
+    table is joined back to the spans (broadcast when AQE finds it small).
+    Spans with no service form a group of their own.  Returns ``root_id,
+    span_id, service, start, end, length, threshold``.
+    """
+    v = service_spans(spark, data_dir).filter(interval_valid("start", "end"))
+    v = v.withColumn("length", F.col("end") - F.col("start"))
+    limits = v.groupBy("service").agg(
+        F.percentile_approx("length", quantile, BUSY_QUANTILE_ACCURACY).alias("threshold")
+    )
+    j = null_safe_join(v, limits, ["service"])
+    return j.filter(F.col("length") > F.col("threshold")).select(
+        "root_id", "span_id", "service", "start", "end", "length", "threshold"
+    )
+
+
 def busy_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of busy time over all traces."""
     b = trace_busy_time(spark, data_dir)

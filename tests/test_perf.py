@@ -218,3 +218,23 @@ def test_distinct_tokens_and_lag_quantiles(spark, case):
         vals = lags[g.app_name]
         assert g.n == len(vals) and abs(g.max_lag - max(vals)) < 1e-6
         assert ref.rank_ok(vals, 0.5, g.p50) and ref.rank_ok(vals, 0.99, g.p99)
+
+
+def test_partition_lag_minutes(spark, case):
+    d, recs = case
+    groups = defaultdict(lambda: [0, []])
+    for (topic, part, _), r in recs.items():
+        g = groups[(topic, part, r["kafka_time"].replace(second=0, microsecond=0))]
+        g[0] += 1
+        if r["event_time"] is not None:
+            g[1].append((r["kafka_time"] - r["event_time"]).total_seconds())
+    got = {(r.topic, r.partition, _ts(r.minute)): r for r in perf.partition_lag_minutes(spark, d).collect()}
+    assert set(got) == set(groups)
+    for k, (n, lags) in groups.items():
+        g = got[k]
+        assert (g.n, g.n_timed) == (n, len(lags))
+        if lags:
+            assert abs(g.min_lag - min(lags)) < 1e-6 and abs(g.max_lag - max(lags)) < 1e-6
+            assert abs(g.avg_lag - sum(lags) / len(lags)) < 1e-6
+        else:
+            assert g.min_lag is None and g.avg_lag is None

@@ -89,3 +89,24 @@ def test_inferred_columns_cover_every_key(spark, folder):
     assert set(df.columns) == keys | {"line_no"}
     assert df.count() == pq.read_metadata(f"{folder}/span_lines.parquet").num_rows
     assert objects > 0
+
+
+def test_span_length_outliers_are_the_long_tail_of_each_service(spark, folder):
+    spans = traces.service_spans(spark, folder).filter("start IS NOT NULL AND end IS NOT NULL AND end >= start")
+    lengths = {}
+    for r in spans.collect():
+        lengths.setdefault(r.service, []).append(r.end - r.start)
+    out = traces.span_length_outliers(spark, folder).collect()
+    for r in out:
+        vals = sorted(lengths[r.service])
+        assert r.length == pytest.approx(r.end - r.start)
+        assert r.length > r.threshold
+        assert r.threshold in vals
+        # An approximate 99th percentile leaves at most about 1% (plus rank error) above it.
+        assert sum(1 for v in vals if v > r.threshold) <= 0.02 * len(vals) + 1
+    per_service = {}
+    for r in out:
+        per_service.setdefault(r.service, set()).add((r.root_id, r.span_id))
+    for service, keys in per_service.items():
+        threshold = next(r.threshold for r in out if r.service == service)
+        assert len(keys) == sum(1 for v in lengths[service] if v > threshold)
