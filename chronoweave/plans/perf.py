@@ -256,6 +256,39 @@ def partition_lag_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ERROR_BURST_FACTOR = 3.0
+
+
+def error_bursts(
+    spark: SparkSession, data_dir: str, size: str = "1 hour", factor: float = ERROR_BURST_FACTOR
+) -> DataFrame:
+    """Per app, the event-time windows whose error-level record count exceeds ``factor`` times the app's usual.
+
+    Windows are epoch-aligned and ``size`` long; a window counts for an app
+    when it has any record of that app.  The app's usual count is the
+    approximate median of its per-window error counts (at least 1), a partial
+    aggregate over the small per-window table.  Copies of a record count once.
+    Returns ``app_name, window_start, window_end, n, n_error, median_errors, factor``.
+    """
+    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "value")
+    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, time_name="event_time")
+    d = rec.distinct_fields(
+        p.filter("_is_object").select(*rec.RECORD_ID, "app_name", "level", "event_time"), carry=("event_time",)
+    )
+    per_window = d.filter(F.col("app_name").isNotNull()).groupBy(
+        "app_name", F.window("event_time", size).alias("w")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("n_error"))
+    usual = per_window.groupBy("app_name").agg(
+        F.percentile_approx("n_error", 0.5, QUANTILE_ACCURACY).alias("median_errors")
+    )
+    j = per_window.join(usual, "app_name")
+    limit = F.greatest(F.col("median_errors"), F.lit(1)) * F.lit(float(factor))
+    return j.filter(F.col("n_error") > limit).select(
+        "app_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "n", "n_error", "median_errors", F.lit(float(factor)).alias("factor"),
+    )
+
+
 def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending host, how far payload event times sit from broker append times.
 

@@ -238,3 +238,29 @@ def test_partition_lag_minutes(spark, case):
             assert abs(g.avg_lag - sum(lags) / len(lags)) < 1e-6
         else:
             assert g.min_lag is None and g.avg_lag is None
+
+
+def test_error_bursts(spark, case):
+    d, recs = case
+    counts = defaultdict(lambda: [0, 0])
+    for r in recs.values():
+        if r["is_object"] and r["app_name"] is not None and r["event_time"] is not None:
+            c = counts[(r["app_name"], _hour(r["event_time"]))]
+            c[0] += 1
+            c[1] += r["level"] == "ERROR"
+    errors = defaultdict(list)
+    for (app, _), (_, e) in counts.items():
+        errors[app].append(e)
+    # A low factor so that the small test tables have bursts to find.
+    got = perf.error_bursts(spark, d, factor=1.0).collect()
+    assert got
+    for g in got:
+        n, e = counts[(g.app_name, _ts(g.window_start))]
+        assert (g.n, g.n_error) == (n, e)
+        assert ref.rank_ok(errors[g.app_name], 0.5, g.median_errors)
+        assert e > 1.0 * max(g.median_errors, 1)
+    medians = {g.app_name: g.median_errors for g in got}
+    flagged = {(g.app_name, _ts(g.window_start)) for g in got}
+    for (app, hour), (_, e) in counts.items():
+        if app in medians and e > 1.0 * max(medians[app], 1):
+            assert (app, hour) in flagged
