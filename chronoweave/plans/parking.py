@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from chronoweave.functions.json import apply_json_schema, iso_date, log_time_utc
 from chronoweave.functions.tags import extract_tags, tag_value
 from chronoweave.functions.times import millis_between, utc_date
+from chronoweave.operators import intervals as iv
 from chronoweave.operators import parking as pk
+from chronoweave.operators.joins import null_safe_join
 from chronoweave.operators.ordering import with_position
 from chronoweave.session import read_table
 
@@ -116,6 +118,43 @@ def parking_time_over_bound(spark: SparkSession, data_dir: str, bound_ms: int =
     )
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def hotel_parking_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and hour, the most cars parked at one instant and the first instant that reaches it.
+
+    A car's stay runs from its token's first in event to the token's last out
+    event at or after it; out events earlier than the in event are not stays.
+    Stays are cut at hour boundaries (closed pieces, the last one ending a
+    microsecond before the next hour), so a car parked across a boundary
+    counts in both hours.  The depth comes from the bucketed sweep, so a hotel
+    that holds most of the traffic never gathers its instants in one task, and
+    the peak is a struct maximum combined map-side.  Returns ``hotel, hour,
+    peak, peak_at, n_stays``.
+    """
+    t = parking_times(spark, data_dir).filter(F.col("out_time") >= F.col("in_time"))
+    stays = t.groupBy("token", "hotel", "in_time").agg(F.max("out_time").alias("out_time"))
+    s, e, H = F.unix_micros("in_time"), F.unix_micros("out_time"), F.lit(HOUR_MICROS)
+    hours = F.sequence(F.floor(s / H), F.floor(e / H))
+    cut = stays.select("hotel", s.alias("_s"), e.alias("_e"), F.explode(hours).alias("_h"))
+    pieces = cut.select(
+        "hotel",
+        F.timestamp_micros(F.col("_h") * H).alias("hour"),
+        F.timestamp_micros(F.greatest("_s", F.col("_h") * H)).alias("start"),
+        F.timestamp_micros(F.least("_e", (F.col("_h") + 1) * H - 1)).alias("end"),
+    )
+    depth = iv.depth_profile(pieces, ["hotel", "hour"], "start", "end")
+    peak = depth.groupBy("hotel", "hour").agg(
+        F.max(F.struct("open_count", (-F.unix_micros("t")).alias("neg_t"))).alias("_p")
+    )
+    n = pieces.groupBy("hotel", "hour").agg(F.count(F.lit(1)).alias("n_stays"))
+    return null_safe_join(peak, n, ["hotel", "hour"]).select(
+        "hotel", "hour", F.col("_p.open_count").alias("peak"),
+        F.timestamp_micros(-F.col("_p.neg_t")).alias("peak_at"), "n_stays",
+    )
+
+
 def parking_unmatched_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, the out events that have no in event."""
     first = pk.first_in_events(ins(spark, data_dir)).select("token")
@@ -271,6 +310,7 @@ JOBS = {
     "parking_events_typed": parking_events_typed,
     "parking_times": parking_times,
     "parking_token_fanout": parking_token_fanout,
+    "hotel_parking_peaks": hotel_parking_peaks,
     "parking_time_over_bound": parking_time_over_bound,
     "parking_unmatched_outs": parking_unmatched_outs,
     "parking_time_stats_by_hotel": parking_time_stats_by_hotel,
