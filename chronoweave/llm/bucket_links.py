@@ -22,32 +22,26 @@ from chronoweave.llm.components import connected_components
 #: Most items of one bucket that a tile takes from each of its two sides.
 BLOCK = 256
 
-Matcher = Callable[[pd.DataFrame], np.ndarray]
+#: The rows of one tile, by column.
+Items = dict[str, np.ndarray]
+Matcher = Callable[[Items], np.ndarray]
 
 
-def runs_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Split batches of rows sorted by ``key`` into one frame per key."""
-    held: list[pd.DataFrame] = []
+def runs_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[Items]:
+    """Split batches of rows sorted by ``key`` into one set of rows per key."""
+    held: Items = {}
     for batch in batches:
-        if batch.empty:
-            continue
-        keys = batch[key].to_numpy()
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        if held and held[-1][key].iloc[-1] != keys[0]:
-            yield pd.concat(held, ignore_index=True)
-            held = []
-        starts = [0, *cuts.tolist(), len(batch)]
-        for a, b in zip(starts[:-1], starts[1:]):
-            part = batch.iloc[a:b]
-            if b == len(batch):
-                held.append(part)
-            elif held:
-                yield pd.concat([*held, part], ignore_index=True)
-                held = []
-            else:
-                yield part.reset_index(drop=True)
-    if held:
-        yield pd.concat(held, ignore_index=True)
+        columns = {c: batch[c].to_numpy() for c in batch.columns}
+        if held:
+            columns = {c: np.concatenate([held[c], x]) for c, x in columns.items()}
+        keys = columns[key]
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield {c: x[a:b] for c, x in columns.items()}
+        # The last key may go on in the next batch.
+        held = {c: x[cuts[-1] :] for c, x in columns.items()}
+    if held and len(held[key]):
+        yield held
 
 
 def shared_columns(members: np.ndarray, values: np.ndarray, n: int, width: int = 4096) -> np.ndarray:
@@ -88,30 +82,30 @@ def groups_in(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def _tile_links(tile: pd.DataFrame, matcher: Matcher) -> pd.DataFrame | None:
-    tile = tile.drop_duplicates("id").sort_values("id", ignore_index=True)
-    n = len(tile)
-    if n < 2:
+def _tile_links(tile: Items, matcher: Matcher) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Ids of the linked items of a tile, a member of their group, and how much weight they link with."""
+    ids, once = np.unique(tile["id"], return_index=True)
+    n = len(ids)
+    side = tile["side"][once]
+    if n < 2 or tile["across"][0] and (side == side[0]).all():
         return None
+    tile = {c: x[once] for c, x in tile.items()}
     linked = matcher(tile)
     np.fill_diagonal(linked, False)
-    side = tile["side"].to_numpy()
-    if tile["across"].iloc[0]:
+    if tile["across"][0]:
         linked &= side[:, None] != side[None, :]
-    if not linked.any():
+    any_link = linked.any(axis=1)
+    if not any_link.any():
         return None
     # A pair that also meets in a smaller bucket is counted there.
-    sizes = [len(x) for x in tile["buckets"]]
-    who = np.repeat(np.arange(n), sizes)
-    where = np.concatenate(tile["buckets"].to_list())
-    earlier = where < tile["bucket"].iloc[0]
+    who = np.repeat(np.arange(n), [len(x) for x in tile["buckets"]])
+    where = np.concatenate(tile["buckets"])
+    earlier = where < tile["bucket"][0]
     counted = linked
     if earlier.any():
         counted = linked & (shared_columns(who[earlier], where[earlier], n) == 0)
-    ids = tile["id"].to_numpy()
-    weight = tile["weight"].to_numpy()
-    out = pd.DataFrame({"id": ids, "label": ids[groups_in(linked)], "links": (counted * weight[None, :]).sum(axis=1).astype("int64")})
-    return out[linked.any(axis=1)]
+    links = (counted * tile["weight"][None, :]).sum(axis=1)
+    return ids[any_link], ids[groups_in(linked)][any_link], links[any_link]
 
 
 def crowded(members: DataFrame) -> DataFrame:
@@ -138,8 +132,8 @@ def link_within(items: DataFrame, matcher: Matcher, block: int = BLOCK) -> DataF
 
     ``items(id, weight, in, ...)`` holds each item with its buckets as
     :func:`crowded` gives them, the number of rows it stands for and the
-    columns that ``matcher`` needs.  ``matcher`` gets a frame of items and
-    returns the matrix of linked pairs.
+    columns that ``matcher`` needs.  ``matcher`` gets the columns of some items
+    and returns the matrix of linked pairs.
 
     Returns rows ``(id, label, links)``: per id, ``links`` sums to the weight
     of all items linked with it (each pair counts in one bucket only), and the
@@ -158,16 +152,21 @@ def link_within(items: DataFrame, matcher: Matcher, block: int = BLOCK) -> DataF
     }).drop("parts", "other")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ready: list[pd.DataFrame] = []
+        ready = []
+
+        def frame() -> pd.DataFrame:
+            out = pd.DataFrame(dict(zip(("id", "label", "links"), map(np.concatenate, zip(*ready)))))
+            ready.clear()
+            return out
+
         for tile in runs_of(batches, "tile"):
-            out = _tile_links(tile, matcher)
-            if out is not None:
-                ready.append(out)
-            if len(ready) >= 500:
-                yield pd.concat(ready)
-                ready = []
+            found = _tile_links(tile, matcher)
+            if found is not None:
+                ready.append(found)
+            if len(ready) >= 1000:
+                yield frame()
         if ready:
-            yield pd.concat(ready)
+            yield frame()
 
     return rows.repartition("tile").sortWithinPartitions("tile").mapInPandas(verify, "id long, label long, links long")
 

@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.bucket_links import crowded, grouped, link_within
+from chronoweave.llm.bucket_links import Items, crowded, grouped, link_within
 from chronoweave.llm.storage import checkpointed, read, written
 
 TABLES = 10
@@ -97,12 +96,12 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _close(threshold: float):
-    def match(items: pd.DataFrame) -> np.ndarray:
-        sizes = items["vector"].map(len).to_numpy()
-        linked = np.zeros((len(items), len(items)), bool)
-        for dim in np.unique(sizes):
+    def match(items: Items) -> np.ndarray:
+        sizes = np.array([len(x) for x in items["vector"]])
+        linked = np.zeros((len(sizes), len(sizes)), bool)
+        for dim in set(sizes.tolist()):
             at = np.flatnonzero(sizes == dim)
-            x = np.stack(items["vector"].iloc[at].to_list()).astype(np.float64)
+            x = np.stack(items["vector"][at]).astype(np.float64)
             x /= np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             linked[np.ix_(at, at)] = x @ x.T >= threshold

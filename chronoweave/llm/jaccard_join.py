@@ -15,12 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.bucket_links import BLOCK, crowded, grouped, link_within, shared_columns
+from chronoweave.llm.bucket_links import BLOCK, Items, crowded, grouped, link_within, shared_columns
 from chronoweave.llm.shingles import min_hashes, shingle_sets
 from chronoweave.llm.storage import checkpointed, read, written
 
@@ -96,7 +95,7 @@ def chosen_path_buckets(sketches: DataFrame, threshold: float, recall: float, bl
 
 
 def _similar(threshold: float):
-    def match(items: pd.DataFrame) -> np.ndarray:
+    def match(items: Items) -> np.ndarray:
         sets = [np.frombuffer(x, np.uint32) for x in items["shingles"]]
         sizes = np.array([len(s) for s in sets])
         common = shared_columns(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), len(sets))

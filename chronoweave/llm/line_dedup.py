@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.bucket_links import crowded, link_within
+from chronoweave.llm.bucket_links import Items, crowded, link_within
 from chronoweave.llm.components import connected_components
 from chronoweave.llm.shingles import BASE, INVERSE, mixed, powers
 from chronoweave.llm.storage import broadcast_if_small, checkpointed, read, written
@@ -157,9 +156,9 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def _near(edits: int):
-    def match(items: pd.DataFrame) -> np.ndarray:
+    def match(items: Items) -> np.ndarray:
         """Links enough to connect each group; pairs already connected are not compared."""
-        lines = items["line"].to_list()
+        lines = items["line"].tolist()
         order = np.argsort([len(x) for x in lines], kind="stable")
         group = list(range(len(lines)))
         linked = np.zeros((len(lines), len(lines)), bool)
