@@ -236,7 +236,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = LAB
     ``labels(doc_id, toxic)`` is learnt from outside the held-out rows; of more
     than ``most_labelled`` labelled documents a hash of the id picks about that
     many.  The language model counts all texts.  Null and empty texts score as
-    texts without evidence.  Without labels of both kinds every score is 0.
+    texts without evidence.  Without labels of both kinds every score is next to 0.
     Repeated rows score alike, repeated labels count by the largest, and other
     columns are ignored.
     """
