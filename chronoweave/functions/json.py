@@ -9,7 +9,9 @@ time given as text is not taken for epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +20,11 @@ _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
 # ISO local date-time with "T" or a space and 0 to 3 fraction digits.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 # Log time "yyyy-MM-dd HH:mm:ss" with 0 to 3 fraction digits.
-LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
+LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 # ISO calendar date.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -171,6 +173,16 @@ def apply_json_schema(
     return cols
 
 
+def with_parsed(df: DataFrame, keep: Sequence[str], fields: Sequence[Column]) -> DataFrame:
+    """``keep`` columns of ``df`` and the parsed ``fields``.
+
+    The fields are built in one step and unpacked in the next, which later
+    filters on them do not cross: each record is parsed once, not again in
+    the filter.
+    """
+    return df.select(*keep, F.struct(*fields).alias("_fields")).select(*keep, F.inline(F.array("_fields")))
+
+
 def parse_json(col: Column | str, schema: T.StructType | str) -> Column:
     """Permissive parse of JSON text into a struct (bad input gives NULLs)."""
     return F.from_json(_c(col), schema)

@@ -22,20 +22,25 @@ def _c(col: Column | str) -> Column:
 def extract_tags(col: Column | str) -> Column:
     """All tags of a message as ``map<string,string>``; NULL message gives NULL.
 
-    Repeated keys are resolved inside the expression (each entry is kept only
-    at its key's last position), so building the map never meets a duplicate.
+    The text is searched once.  Tags are sorted by key and place, so that the
+    last one of each key stands before another key, and only that one stays.
     """
     text = _c(col)
-    keys = F.regexp_extract_all(text, F.lit(TAG_PATTERN), 1)
-    vals = F.regexp_extract_all(text, F.lit(TAG_PATTERN), 2)
-    n = F.size(keys)
-    entries = F.arrays_zip(keys.alias("k"), vals.alias("v"))
-    last = F.filter(
-        entries,
-        lambda e, i: (i + 1) == (n - F.array_position(F.reverse(keys), e["k"]) + 1),
-    )
-    as_map = F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value"))))
-    return F.when(text.isNotNull(), as_map)
+
+    def entry(found: Column, place: Column) -> Column:
+        key = F.substring_index(found, "=", 1)
+        return F.struct(
+            F.substring(key, F.lit(2), F.length(key)).alias("key"), place.alias("place"),
+            F.substring(found, F.length(key) + 2, F.length(found) - F.length(key) - 2).alias("value"),
+        )
+
+    def last_per_key(entries: Column) -> Column:
+        last = F.filter(entries, lambda e, i: ~F.coalesce(F.get(entries, i + 1)["key"] == e["key"], F.lit(False)))
+        return F.map_from_entries(F.transform(last, lambda e: F.struct(e["key"], e["value"])))
+
+    entries = F.array_sort(F.transform(F.regexp_extract_all(text, F.lit(TAG_PATTERN), 0), entry))
+    # As the only element of an array the entries are worked out once per message.
+    return F.when(text.isNotNull(), F.get(F.transform(F.array(entries), last_per_key), F.lit(0)))
 
 
 def tag(tags: Column | str, key: str) -> Column:
@@ -59,7 +64,7 @@ def tag_value(text: Column | str, key: str) -> Column:
 def integer_value(value: Column | str) -> Column:
     """A tag value holding an optional sign and digits, as bigint; NULL otherwise."""
     v = _c(value)
-    return F.when(F.regexp_like(v, F.lit(r"^[+-]?[0-9]+$")), v.try_cast("bigint"))
+    return F.when(F.regexp_like(v, F.lit(r"^[+-]?[0-9]+\z")), v.try_cast("bigint"))
 
 
 def boolean_value(value: Column | str) -> Column:

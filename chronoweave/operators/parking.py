@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoweave.functions.json import apply_json_schema, utf8_text
+from chronoweave.functions.json import apply_json_schema, utf8_text, with_parsed
 from chronoweave.functions.times import add_seconds, millis_between, utc_date
 
 # Payload of an in event on its topic.
@@ -56,7 +56,7 @@ def typed_events(records: DataFrame, side: str) -> DataFrame:
     schema = PARKING_IN_SCHEMA if side == "in" else PARKING_OUT_SCHEMA
     time_field = "in_time" if side == "in" else "out_time"
     cols = apply_json_schema(utf8_text("value"), schema, strict=False)
-    parsed = records.select("topic", "partition", "offset", *cols)
+    parsed = with_parsed(records, ("topic", "partition", "offset"), cols)
     if side == "in":
         parsed = parsed.withColumn("channel", F.lit(None).cast("string"))
     return parsed.select(

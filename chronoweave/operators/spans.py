@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoweave.functions.json import apply_json_schema
+from chronoweave.functions.json import apply_json_schema, with_parsed
 
 # Declared schema of one span event line; ids must be JSON strings and the
 # endpoints JSON numbers, anything else reads as missing.
@@ -29,7 +29,7 @@ SPAN_KEYS = ("root_id", "span_id")
 
 def parse_span_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply :data:`SPAN_EVENT_SCHEMA` to each line; adds ``_is_object``."""
-    return lines.select(*keep, *apply_json_schema(F.col(line), SPAN_EVENT_SCHEMA))
+    return with_parsed(lines, keep, apply_json_schema(F.col(line), SPAN_EVENT_SCHEMA))
 
 
 def read_span_events(

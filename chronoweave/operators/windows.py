@@ -41,17 +41,24 @@ def tumbling_window_count(df: DataFrame, time: str, keys: Sequence[str], size: s
 
 def finalized_window_count(
     stream: DataFrame, time: str, keys: Sequence[str], size: str = "1 minute", slide: str | None = "10 seconds",
-    delay: str | None = "1 minute",
+    delay: str | None = "1 minute", ids: Sequence[str] = (),
 ) -> DataFrame:
     """Sliding window counts that a stream emits once each, when final.
 
     Written in append mode, a window's row is emitted when the watermark
     (latest event time minus ``delay``) passes the window's end, and its state
-    is freed then; records behind the watermark are dropped.  Pass
-    ``delay=None`` when the stream already carries a watermark on ``time``.
+    is freed then.  A record behind the watermark still counts in those of its
+    windows that are open.  Rows that agree in ``ids`` count once per window.
+    Pass ``delay=None`` when the stream already carries a watermark on ``time``.
     """
     timed = stream if delay is None else event_time_watermark(stream, time, delay)
-    return sliding_window_count(timed, time, keys, size, slide)
+    w = F.window(time, size, slide) if slide else F.window(time, size)
+    rows = timed.filter(F.col(time).isNotNull()).select(*ids, *keys, w.alias("window"))
+    if ids:
+        rows = rows.dropDuplicates([*ids, "window"])
+    return rows.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, "count"
+    )
 
 
 def top_k_per_group(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoweave.functions.json import apply_json_schema, iso_date, log_time_utc
+from chronoweave.functions.json import apply_json_schema, with_parsed, iso_date, log_time_utc
 from chronoweave.functions.tags import extract_tags, tag_value
 from chronoweave.functions.times import millis_between, utc_date
 from chronoweave.operators import intervals as iv
@@ -81,20 +81,22 @@ def parking_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def parking_token_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token's in event, how many out events it produced and how their parking times spread.
 
-    Every statistic combines map-side, so a token that holds a large share of
-    all out events never gathers its rows in one task.  Hotel, supplier and
-    in time come from the token's first in event, so they are constant per
-    token.  Returns ``token, hotel, supplier, in_time, n_outs, first_out,
+    Hotel, supplier and in time come from the token's first in event, so they
+    are constant per token.  Out events are added up per token and instant
+    before they meet the in event, so repeated instants of a token travel
+    once.  Returns ``token, hotel, supplier, in_time, n_outs, first_out,
     last_out, min_parking_time, max_parking_time, avg_parking_time``.
     """
-    t = parking_times(spark, data_dir)
+    instants = pk.usable_outs(outs(spark, data_dir)).groupBy("token", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    t = instants.join(pk.first_in_events(ins(spark, data_dir)), "token")
+    t = t.withColumn("parking_time", millis_between("event_time", "in_time"))
     return t.groupBy("token", "hotel", "supplier", "in_time").agg(
-        F.count(F.lit(1)).alias("n_outs"),
-        F.min("out_time").alias("first_out"),
-        F.max("out_time").alias("last_out"),
+        F.sum("n").alias("n_outs"),
+        F.min("event_time").alias("first_out"),
+        F.max("event_time").alias("last_out"),
         F.min("parking_time").alias("min_parking_time"),
         F.max("parking_time").alias("max_parking_time"),
-        F.avg("parking_time").alias("avg_parking_time"),
+        (F.sum(F.col("n") * F.col("parking_time")) / F.sum("n")).alias("avg_parking_time"),
     )
 
 
@@ -133,8 +135,8 @@ def hotel_parking_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     the peak is a struct maximum combined map-side.  Returns ``hotel, hour,
     peak, peak_at, n_stays``.
     """
-    t = parking_times(spark, data_dir).filter(F.col("out_time") >= F.col("in_time"))
-    stays = t.groupBy("token", "hotel", "in_time").agg(F.max("out_time").alias("out_time"))
+    last = pk.usable_outs(outs(spark, data_dir)).groupBy("token").agg(F.max("event_time").alias("out_time"))
+    stays = pk.first_in_events(ins(spark, data_dir)).join(last, "token").filter("out_time >= in_time")
     s, e, H = F.unix_micros("in_time"), F.unix_micros("out_time"), F.lit(HOUR_MICROS)
     hours = F.sequence(F.floor(s / H), F.floor(e / H))
     cut = stays.select("hotel", s.alias("_s"), e.alias("_e"), F.explode(hours).alias("_h"))
@@ -158,11 +160,11 @@ def hotel_parking_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def parking_unmatched_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, the out events that have no in event."""
     first = pk.first_in_events(ins(spark, data_dir)).select("token")
-    o = pk.usable_outs(outs(spark, data_dir)).join(first, "token", "left_anti")
-    return o.groupBy("token").agg(
+    per_token = pk.usable_outs(outs(spark, data_dir)).groupBy("token").agg(
         F.count(F.lit(1)).alias("n_outs"), F.min("event_time").alias("first_out"),
         F.max("event_time").alias("last_out"),
     )
+    return per_token.join(first, "token", "left_anti")
 
 
 def parking_time_stats_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +264,7 @@ def parking_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_table(spark, data_dir, "parking_results")
     cols = apply_json_schema(F.col("value"), PARKING_RESULT_SCHEMA, strict=False, renames=RESULT_KEYS)
-    p = r.select("line_no", *cols)
+    p = with_parsed(r, ["line_no"], cols)
     return p.select(
         "line_no", "_is_object", "level", log_time_utc("time").alias("time"), "msg", "token",
         log_time_utc("in_time").alias("in_time"), log_time_utc("out_time").alias("out_time"),

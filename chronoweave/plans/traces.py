@@ -125,8 +125,8 @@ def trace_busy_time_with_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Up to ``n`` rows of the busy time report, cells in full."""
-    return trace_busy_time_with_pairs(spark, data_dir).limit(n)
+    """Print up to ``n`` rows of the busy time report, cells in full, and return them."""
+    return preview(trace_busy_time_with_pairs(spark, data_dir), n)
 
 
 def trace_span_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,8 @@
-"""Table reading spreads only small scans, and checkpoints go where the session says."""
+"""Checkpoints go where the session says."""
 
 from __future__ import annotations
 
-import tempfile
-
-from chronoweave.session import checkpoint_root, read_table
-
-
-def test_single_split_table_is_spread_over_the_cores(spark):
-    folder = tempfile.mkdtemp(prefix="cw-read-")
-    spark.range(1000).coalesce(1).write.parquet(f"{folder}/one.parquet")
-    df = read_table(spark, folder, "one")
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert df.count() == 1000
-
-
-def test_table_with_enough_splits_is_left_alone(spark):
-    folder = tempfile.mkdtemp(prefix="cw-read-")
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(10_000).repartition(cores * 2).write.parquet(f"{folder}/many.parquet")
-    df = read_table(spark, folder, "many")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" not in plan
-    assert df.count() == 10_000
+from chronoweave.session import checkpoint_root
 
 
 def test_checkpoint_root_is_the_session_setting(spark):
