@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,12 @@ def utf8_text(col: Column | str) -> Column:
 
 
 def json_variant(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not JSON."""
+    """Parse JSON text into a VARIANT; NULL when the text is not JSON.
+
+    Of a key that an object repeats, the last value counts.  Spark takes this
+    choice from the session, where it is set here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(_c(text))
 
 

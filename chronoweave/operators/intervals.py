@@ -302,17 +302,19 @@ def depth_profile(
     )
 
 
-def pair_bucket_width(df: DataFrame, start: str, end: str, quantile: float = 0.9) -> float:
-    """A time bucket width for :func:`overlapping_pairs`: the ``quantile`` of interval lengths.
+def pair_bucket_widths(df: DataFrame, start: str, end: str, least: float | None = None) -> list[float]:
+    """Time bucket widths for :func:`overlapping_pairs`, each twice the one before.
 
-    With buckets about one typical interval wide, most intervals are listed
-    in one or two buckets, and two intervals that meet in a bucket mostly do
-    overlap, so a dense key does not produce many candidate pairs that are
-    then thrown away.  Only this one number reaches the driver.
+    The least width is by default the 90th percentile of interval lengths, so
+    two intervals that meet in a bucket mostly do overlap; the last one
+    covers the longest interval.  Only two numbers reach the driver.
     """
-    length = F.col(end) - F.col(start)
-    w = df.select(F.percentile_approx(length, quantile, 1000).alias("w")).first()["w"]
-    return float(w) if w is not None and w > 0 else 1.0
+    length = (F.col(end) - F.col(start)).cast("double")
+    row = df.select(F.percentile_approx(length, 0.9, 1000).alias("usual"), F.max(length).alias("longest")).first()
+    widths = [float(least or row["usual"] or 1.0)]
+    while widths[-1] < (row["longest"] or 0.0):
+        widths.append(widths[-1] * 2)
+    return widths
 
 
 def overlapping_pairs(
@@ -320,25 +322,22 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Every pair of one key's closed intervals that overlap, touching included.
 
-    An interval join: each interval is listed in every time bucket it covers,
-    and is probed with its start at the one bucket holding it; a pair is found
-    once, at the bucket of the later start.  The width defaults to
-    :func:`pair_bucket_width` of the input.  Returns ``keys, left_id,
+    An interval join: each interval is listed in the time buckets it covers,
+    of the least width that is no shorter than itself, so in two at most,
+    however long it is.  Its start probes the bucket that holds it at every
+    width; a pair is found once, by the later start.  ``bucket_width`` is the
+    least width, see :func:`pair_bucket_widths`.  Returns ``keys, left_id,
     right_id, overlap_length`` with ``left_id < right_id``.
     """
     keys = _keys(keys)
-    if bucket_width is None:
-        bucket_width = pair_bucket_width(df, start, end)
-    w = F.lit(float(bucket_width))
-    cover = df.select(
-        *keys, F.col(id_col).alias("a_id"), F.col(start).alias("a_s"), F.col(end).alias("a_e"),
-        F.explode(F.sequence(F.floor(F.col(start) / w), F.floor(F.col(end) / w))).alias("_tb"),
-    )
+    widths = F.array(*[F.lit(w) for w in pair_bucket_widths(df, start, end, bucket_width)])
+    own = F.filter(widths, lambda w: w >= F.col(end) - F.col(start))[0]
+    cover = df.select(*keys, F.col(id_col).alias("a_id"), F.col(start).alias("a_s"), F.col(end).alias("a_e"), own.alias("_w"))
+    cover = cover.withColumn("_tb", F.explode(F.sequence(F.floor(F.col("a_s") / F.col("_w")), F.floor(F.col("a_e") / F.col("_w")))))
     probe = df.select(
-        *keys, F.col(id_col).alias("b_id"), F.col(start).alias("b_s"), F.col(end).alias("b_e"),
-        F.floor(F.col(start) / w).alias("_tb"),
-    )
-    j = _join_on(cover, probe, keys + ["_tb"])
+        *keys, F.col(id_col).alias("b_id"), F.col(start).alias("b_s"), F.col(end).alias("b_e"), F.explode(widths).alias("_w")
+    ).withColumn("_tb", F.floor(F.col("b_s") / F.col("_w")))
+    j = _join_on(cover, probe, keys + ["_w", "_tb"])
     later = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_id") < F.col("b_id")))
     j = j.filter(later & (F.col("b_s") <= F.col("a_e")))
     return j.select(

@@ -105,6 +105,17 @@ def parse_payload(
     return out
 
 
+def landed_records(messages: DataFrame) -> DataFrame:
+    """Kafka records as typed perf rows, with ``readable`` telling whether the payload is a JSON object.
+
+    Only unreadable records keep their raw ``value``.
+    """
+    keep = (*RECORD_ID, "kafka_time", "value")
+    p = parse_payload(messages.withColumnRenamed("timestamp", "kafka_time"), PERF_LANDED_SCHEMA, keep=keep, time_name="event_time")
+    readable = F.coalesce("_is_object", F.lit(False))
+    return p.withColumn("readable", readable).withColumn("value", F.when(~F.col("readable"), F.col("value"))).drop("_is_object")
+
+
 def payload_digest(records: DataFrame, value: str = "value") -> DataFrame:
     """Replace the payload by its SHA-256 digest and length (NULL payload: NULL digest)."""
     rest = [c for c in records.columns if c != value]

@@ -60,25 +60,11 @@ def perf_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf_payload_parse(spark, data_dir).withColumnRenamed("timestamp", "event_time")
 
 
-def kafka_perf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed landing of records whose payload is a JSON object."""
-    return landed_perf(perf_messages(spark, data_dir))
-
-
-def landed_perf(messages: DataFrame) -> DataFrame:
-    """Records with a JSON object payload as typed rows (batch or stream)."""
-    m = messages.select(*rec.RECORD_ID, F.col("timestamp").alias("kafka_time"), "value")
-    if not messages.isStreaming:
-        m = rec.distinct_records(m)
-    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "kafka_time"), time_name="event_time")
-    return p.filter("_is_object").drop("_is_object")
-
-
-def unreadable_perf(messages: DataFrame) -> DataFrame:
-    """Records whose payload is NULL, not JSON or not a JSON object."""
-    m = rec.distinct_records(messages.select(*rec.RECORD_ID, "value"))
-    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, keep=(*rec.RECORD_ID, "value"))
-    return p.filter(~F.col("_is_object")).select(*rec.RECORD_ID, "value")
+def readable_fields(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The record id and a few fields of every record whose payload is a JSON object."""
+    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "value")
+    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, time_name="event_time").filter("_is_object")
+    return rec.distinct_fields(p.select(*rec.RECORD_ID, *fields), carry=[f for f in fields if f == "event_time"])
 
 
 def sliding_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +171,7 @@ def top_apps_per_minute(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 
 def level_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records per UTC hour, app and log level."""
-    t = kafka_perf_ingest(spark, data_dir).filter(F.col("event_time").isNotNull())
+    t = readable_fields(spark, data_dir, "app_name", "level", "event_time").filter(F.col("event_time").isNotNull())
     return t.groupBy(utc_hour("event_time").alias("hour"), "app_name", "level").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -270,11 +256,7 @@ def error_bursts(
     aggregate over the small per-window table.  Copies of a record count once.
     Returns ``app_name, window_start, window_end, n, n_error, median_errors, factor``.
     """
-    m = perf_messages(spark, data_dir).select(*rec.RECORD_ID, "value")
-    p = rec.parse_payload(m, rec.PERF_LANDED_SCHEMA, time_name="event_time")
-    d = rec.distinct_fields(
-        p.filter("_is_object").select(*rec.RECORD_ID, "app_name", "level", "event_time"), carry=("event_time",)
-    )
+    d = readable_fields(spark, data_dir, "app_name", "level", "event_time")
     per_window = d.filter(F.col("app_name").isNotNull()).groupBy(
         "app_name", F.window("event_time", size).alias("w")
     ).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("level") == "ERROR", 1)).alias("n_error"))
@@ -329,7 +311,6 @@ def perf_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = {
     "decode_kafka_values": decode_kafka_values,
     "perf_payload_parse": perf_payload_parse,
-    "kafka_perf_ingest": kafka_perf_ingest,
     "sliding_window_count": sliding_window_count,
     "tumbling_window_count": tumbling_window_count,
     "extract_message_tags": extract_message_tags,

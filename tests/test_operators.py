@@ -111,3 +111,11 @@ def test_overlapping_pairs_match_brute_force_for_any_bucket_width(spark, width):
         if a[0] < b[0] and a[1] == b[1] and a[2] <= b[3] and b[2] <= a[3]
     )
     assert got == want
+
+
+def test_a_very_long_interval_is_listed_in_few_buckets(spark):
+    short = spark.range(1000).selectExpr("'k' as k", "id", "id * 2.0D as s", "id * 2.0D + 1 as e")
+    df = short.unionByName(spark.createDataFrame([("k", 5000, 0.5, 1e9)], "k string, id long, s double, e double"))
+    assert len(iv.pair_bucket_widths(df, "s", "e")) < 40
+    got = iv.overlapping_pairs(df, "k", "id", "s", "e").collect()
+    assert sorted(r.left_id for r in got) == list(range(1000)) and {r.right_id for r in got} == {5000}

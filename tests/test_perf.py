@@ -8,6 +8,7 @@ import pytest
 
 import perf_reference as ref
 from chronoweave.plans import perf
+from chronoweave.streaming import jobs
 from conftest import data_root
 
 
@@ -39,7 +40,7 @@ def test_decode_values(spark, case):
 def test_ingest_keeps_objects_only(spark, case):
     d, recs = case
     got = {(r.topic, r.partition, r.offset): (r.host, r.level, _ts(r.event_time), _ts(r.kafka_time))
-           for r in perf.kafka_perf_ingest(spark, d).collect()}
+           for r in jobs.kafka_perf_ingest(spark, d).collect()}
     want = {k: (r["host"], r["level"], r["event_time"], r["kafka_time"]) for k, r in recs.items() if r["is_object"]}
     assert got == want
 
