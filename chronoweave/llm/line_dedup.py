@@ -6,11 +6,18 @@ of the shorter one, at nearly the same place.  So each line is filed under its
 own segments and probes for those of lines as long as itself or a little
 shorter, only at the places where a match can be part of a close alignment.
 Lines that meet are verified by a banded, bit-parallel edit distance.
+
+In long lines whole words may differ, the more the longer the line: one word
+for each segment of ``SEGMENT_WORDS`` words beyond the first.  Two such lines
+share at least one segment untouched, wherever it has moved.  Each line is filed
+under runs of words picked by their content, at least one from every segment,
+so an equal segment yields an equal run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +32,15 @@ from chronoweave.llm.storage import broadcast_if_small, checkpointed, read, writ
 EDITS = 2
 #: Shortest line, in characters, for which near copies count; shorter ones must be equal.
 LEAST_CHARS = 24
+#: Words of a long line's segment; a line of n segments may differ in n - 1 words.
+SEGMENT_WORDS = 12
+#: Words of the runs that long lines are filed under.
+RUN_WORDS = 7
+
+# Characters of scripts written without spaces count as words of their own.
+_ALONE = [(0x0E00, 0x10A0), (0x1780, 0x1800), (0x2E80, 0x110000)]
+_RANGES = "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in _ALONE)
+_WORDS = re.compile(f"[{_RANGES}]|[^ \n{_RANGES}]+")
 
 
 def segment_moves(edits: int = EDITS) -> list[tuple[int, int, int]]:
@@ -42,13 +58,60 @@ def segment_moves(edits: int = EDITS) -> list[tuple[int, int, int]]:
     ]
 
 
-def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines of some texts: text number, line number, hash, and hashes of the segments.
+def word_edits(words: int) -> int:
+    """How many words may differ between near copies, the shorter of which has ``words`` words."""
+    return max(words // SEGMENT_WORDS - 1, 0)
+
+
+def _word_bounds(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end, as ``_WORDS`` finds them."""
+    inside = (chars != 10) & (chars != 32)
+    alone = np.zeros(len(chars), bool)
+    for a, b in _ALONE:
+        alone |= (chars >= a) & (chars < b)
+    cut = np.ones(len(chars) + 1, bool)
+    cut[1:-1] = ~inside[1:] | ~inside[:-1] | alone[1:] | alone[:-1]
+    return np.flatnonzero(inside & cut[:-1]), np.flatnonzero(inside & cut[1:]) + 1
+
+
+def run_keys(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers and hashes of the word runs that long lines are filed under.
+
+    Line k has ``count[k]`` word hashes from ``first[k]`` on.  The run with the
+    least hash of each stretch of ``SEGMENT_WORDS`` words is picked.  Lines meet
+    only with lines of about their length.
+    """
+    long_ = np.flatnonzero(count >= 2 * SEGMENT_WORDS)
+    if not len(long_):
+        return long_, np.zeros(0, np.int64)
+    runs = np.zeros(len(words) - RUN_WORDS + 1, np.uint64)
+    for k in range(RUN_WORDS):
+        runs = mixed(runs + words[k : k + len(runs)])
+    stretches = count[long_] - SEGMENT_WORDS + 1
+    line = np.repeat(long_, stretches)
+    at = np.arange(len(line)) + np.repeat(first[long_] - np.cumsum(stretches) + stretches, stretches)
+    least = runs[at]
+    for k in range(1, SEGMENT_WORDS - RUN_WORDS + 1):
+        np.minimum(least, runs[at + k], out=least)
+    # Neighbouring stretches mostly pick the same run.
+    new = np.ones(len(line), bool)
+    new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+    line, least = line[new], least[new]
+    size = count[line]
+    band, next_band = (np.floor(2 * np.log2(x)).astype(np.uint64) for x in (size, size + size // SEGMENT_WORDS - 1))
+    edge = band != next_band
+    keys = np.concatenate([mixed(least + band), mixed(least[edge] + next_band[edge])])
+    return np.concatenate([line, line[edge]]), keys.view(np.int64)
+
+
+def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of some texts: text number, line number, hash, and the keys they are filed under.
 
     Lines are taken without the spaces around them, and empty ones are left
-    out.  Segment hashes are 0 for lines under ``least_chars`` characters.  All
-    come from running sums over the characters, so a substring costs the same
-    whatever its length.
+    out.  The keys of all lines follow each other; the last array says where
+    those of each line begin, and where the last end.  Lines under
+    ``least_chars`` characters have none.  All hashes come from running sums over
+    the characters, so a substring costs the same whatever its length.
     """
     chars = np.frombuffer("".join([x + "\n" for x in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.flatnonzero(chars == 10)
@@ -73,17 +136,27 @@ def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarra
             out = mixed(out + np.asarray(x).astype(np.uint64))
         return mixed(out).view(np.int64)
 
-    parts, moves = edits + 1, segment_moves(edits)
+    word_starts, word_ends = _word_bounds(chars)
+    first_word = np.searchsorted(word_starts, starts)
+    count = np.searchsorted(word_starts, ends) - first_word
     size = ends - starts
-    keys = np.zeros((len(size), len(moves)), np.int64)
-    long_ = np.flatnonzero(size >= max(least_chars, 2 * parts))
+    run_line, runs = run_keys(hashed(word_starts, word_ends).view(np.uint64), first_word, np.where(size >= least_chars, count, 0))
+
+    parts, moves = edits + 1, segment_moves(edits)
+    # An edit changes three words at most and adds two, so longer lines meet by their runs anyway.
+    by_runs = SEGMENT_WORDS * (3 * edits + 1) + 2 * edits
+    long_ = np.flatnonzero((size >= max(least_chars, 2 * parts)) & (count < by_runs))
+    keys = np.zeros((len(long_), len(moves)), np.int64)
     for k, (shorter, i, shift) in enumerate(moves):
         length = size[long_] - shorter
         base, extra = length // parts, length % parts
         # The last segments take one of the characters left over each.
         low = starts[long_] + base * i + np.maximum(extra - (parts - i), 0) + shift
-        keys[long_, k] = hashed(low, low + base + (i >= parts - extra), length, i)
-    return text, pos, hashed(starts, ends, size), keys
+        keys[:, k] = hashed(low, low + base + (i >= parts - extra), length, i)
+    line = np.concatenate([np.repeat(long_, len(moves)), run_line])
+    order = np.argsort(line, kind="stable")
+    begins = np.searchsorted(line[order], np.arange(len(size) + 1))
+    return text, pos, hashed(starts, ends, size), np.concatenate([keys.ravel(), runs])[order], begins
 
 
 def _lines(edits: int, least_chars: int):
@@ -96,9 +169,9 @@ def _lines(edits: int, least_chars: int):
                 while high < len(texts) and (high == low or size + len(texts[high]) < 1 << 16):
                     size += len(texts[high])
                     high += 1
-                text, pos, ids, keys = line_keys(texts[low:high], edits, least_chars)
+                text, pos, ids, keys, begins = line_keys(texts[low:high], edits, least_chars)
                 at = pa.array(text + low)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)), pa.array(keys.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(keys))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(at), batch.column("document").take(at), pa.array(pos.astype(np.int32)), pa.array(ids), lists],
                     ["doc_id", "document", "pos", "id", "keys"],
@@ -155,18 +228,53 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(state[edits] >> len(a) & 1)
 
 
+def within_word_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
+    """Whether ``a`` turns into ``b`` by at most ``edits`` inserted, removed or replaced words.
+
+    For each number of edits the furthest place reached on every diagonal is
+    kept, so the work follows the edits that are there, not the lines' length.
+    """
+    goal = len(b) - len(a)
+    if abs(goal) > edits:
+        return False
+    reached = {0: -1}
+    for done in range(edits + 1):
+        front: dict[int, int] = {}
+        for shift in range(-done, done + 1):
+            i = max(reached.get(shift, -2) + 1, reached.get(shift + 1, -2) + 1, reached.get(shift - 1, -2))
+            i = min(i, len(a), len(b) - shift)
+            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
+                i += 1
+            front[shift] = i
+        if front.get(goal, -1) >= len(a):
+            return True
+        reached = front
+    return False
+
+
 def _near(edits: int):
     def match(items: Items) -> np.ndarray:
         """Links enough to connect each group; pairs already connected are not compared."""
         lines = items["line"].tolist()
-        order = np.argsort([len(x) for x in lines], kind="stable")
+        words = [_WORDS.findall(x) for x in lines]
+        used = [set(x) for x in words]
+        order = np.argsort([len(x) for x in words], kind="stable")
         group = list(range(len(lines)))
         linked = np.zeros((len(lines), len(lines)), bool)
+
+        def close(i: int, j: int, most: int) -> bool:
+            # Each word that only one of the lines has takes an edit, and an edit changes three words at most.
+            lost = len(used[i] - used[j])
+            if lost > max(most, 3 * edits):
+                return False
+            return lost <= most and within_word_edits(words[i], words[j], most) or within_edits(lines[i], lines[j], edits)
+
         for at, i in enumerate(order):
+            most = word_edits(len(words[i]))
             for j in order[at + 1 :]:
-                if len(lines[j]) - len(lines[i]) > edits:
+                if len(words[j]) - len(words[i]) > max(most, 2 * edits):
                     break
-                if group[i] != group[j] and within_edits(lines[i], lines[j], edits):
+                if group[i] != group[j] and close(i, j, most):
                     linked[i, j] = linked[j, i] = True
                     old, new = group[j], group[i]
                     group = [new if g == old else g for g in group]
@@ -216,8 +324,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     """``docs`` with each line kept only where it occurs first.
 
     Lines are compared without the spaces around them.  Lines of at least
-    ``least_chars`` characters repeat if they are within ``edits`` edits, shorter
-    ones if they are equal.  Empty lines stay.  First means in the order of
+    ``least_chars`` characters repeat if they are within ``edits`` edits, or if no
+    more words differ than :func:`word_edits` allows for their length; shorter
+    ones repeat if they are equal.  Empty lines stay.  First means in the order of
     doc_id (null first), then of the lines; rows equal in doc_id and text count
     as one document.
 
@@ -236,5 +345,5 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier place holds up to two edits."""
+    """All documents without the lines that an earlier place holds, exactly or nearly."""
     return drop_repeated_lines(read(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ import pytest
 
 from chronoweave.llm.embedding_dedup import embedding_groups
 from chronoweave.llm.jaccard_join import jaccard_groups, one_per_group
-from chronoweave.llm.line_dedup import drop_repeated_lines, within_edits
+from chronoweave.llm.line_dedup import drop_repeated_lines, within_edits, within_word_edits, word_edits
 
 
 def components(nodes, links):
@@ -136,3 +136,38 @@ def test_repeated_lines_equal_brute_force(spark):
     assert result.columns == [*table.columns, "lines_removed"]
     assert {r.doc_id: (r.text, r.lines_removed) for r in result.collect()} == want
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_word_distance_agrees_with_the_full_table():
+    rng = random.Random(3)
+    for _ in range(3000):
+        a, b = ([rng.choice("ab") for _ in range(rng.randrange(9))] for _ in range(2))
+        for edits in (0, 1, 2, 4):
+            assert within_word_edits(a, b, edits) == (edit_distance(a, b) <= edits), (a, b, edits)
+
+
+def test_long_lines_repeat_though_words_differ(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 12)))
+    docs, want = [], {}
+    for k in range(150):
+        line = [word() for _ in range(rng.randrange(24, 200))]
+        most = word_edits(len(line) - len(line) // 12)
+        copy, far = list(line), list(line)
+        for at in rng.sample(range(len(line)), most):
+            copy[at : at + 1] = rng.choice([[word()], [word(), copy[at]], [word()]])
+        for at in range(0, len(line), 6):
+            far[at] = word()
+        docs += [(k, " ".join(line)), (1000 + k, " ".join(copy)), (2000 + k, " ".join(far))]
+        want |= {k: 0, 1000 + k: 1, 2000 + k: 0}
+    chinese = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    docs += [(5000, chinese), (5001, chinese[:20] + "一二三" + chinese[23:])]
+    want |= {5000: 0, 5001: 1}
+    # Joined and split words within the least edits, around the length from which only runs are filed.
+    for k in range(80, 96):
+        line = [word() for _ in range(k)]
+        text = " ".join(line)
+        docs += [(6000 + k, text), (7000 + k, text.replace(" ", "漢", 2))]
+        want |= {6000 + k: 0, 7000 + k: 1}
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.lines_removed for r in got} == want
