@@ -42,6 +42,10 @@ _CODE[97:123] = np.arange(1, 27)
 _CODE[0xDF:0x100] = np.arange(27, 60)
 _CODE[[0xD7, 0xF7]] = 0
 
+_MARKS = ".,;:?\"'()[]{}<>«»“”„…-–—*_#%&"
+_STRETCHED = re.compile(r"(.)\1{3,}", re.S)
+_BETWEEN_ALL = re.compile(r"[\W_]+")
+_BETWEEN_MARKS = re.compile(rf"[^\w{re.escape(''.join(x for x in LOOKALIKES if not x.isdigit()))}]+|_+")
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*]{1,2}[^\W_]){3,}(?!\w)")
 
 
@@ -122,10 +126,11 @@ class Restorer:
 
     def __call__(self, word: str) -> str:
         """The Viterbi path through the lattice of a word in lower case."""
-        paths = {(0, 0): (0.0, "")}
+        # A path is its last string and the path before it, so long words cost no more per character.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for ways in self.lattice(word):
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, path) in paths.items():
                 for add, extra in ways:
                     total, x, y = cost + extra, a, b
                     for char in add:
@@ -133,19 +138,37 @@ class Restorer:
                         total += self.cost[x][y][z]
                         x, y = y, z
                     if total < reached.get((x, y), (float("inf"),))[0]:
-                        reached[x, y] = (total, text + add)
+                        reached[x, y] = (total, (path, add))
             paths = reached
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        path = min(((cost + self.cost[a][b][0], path) for (a, b), (cost, path) in paths.items()), key=lambda x: x[0])[1]
+        out = []
+        while path:
+            path, add = path
+            out.append(add)
+        return "".join(reversed(out))
 
 
-def forms(written: str, restore: Restorer) -> tuple[str, ...]:
-    """What is looked up for a written word: the restored word and its first five and four letters."""
-    word = written.strip(".,;:?\"'()[]{}<>«»“”„…-–—*_#%&")
-    if len(word) <= 40 and restore.may_be_disguised(word):
-        word = restore(word)
+def _word_forms(written: str, restore: Restorer) -> tuple[str, ...]:
+    word = written.strip(_MARKS)
+    if restore.may_be_disguised(word):
+        # Three equal characters can stand for all that more can.
+        word = restore(_STRETCHED.sub(r"\1\1\1", word))
     return (word, word[:5] + "-", word[:4] + "-") if len(word) > 5 else (word,) if len(word) > 2 else ()
 
 
+def forms(written: str, restore: Restorer) -> tuple[str, ...]:
+    """What is looked up for a written word: the restored word and its first five and four letters.
+
+    Marks inside may disguise one word or stand between several, so the parts
+    between them are looked up as well, with and without the marks that
+    resemble letters.
+    """
+    if written.isalnum():
+        return _word_forms(written, restore)
+    parts = {written, *_BETWEEN_MARKS.split(written), *_BETWEEN_ALL.split(written)}
+    return tuple({x for part in parts if len(part) > 2 for x in _word_forms(part, restore)})
+
+
 def written_words(text: str) -> set[str]:
     """The distinct words of a text; letters written apart count as one word as well."""
     text = text.lower()

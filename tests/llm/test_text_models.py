@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronoweave.llm.piece_transducer import MODEL_FILE, encode_texts
 from chronoweave.llm.token_totals import RANK_FILE, TokenTotals, changes, count_tokens
-from chronoweave.llm.toxicity import toxicity_scores, without_toxic
+from chronoweave.llm.toxicity import Restorer, character_counts, forms, toxicity_scores, without_toxic
 from chronoweave.session import run_folder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -77,3 +77,13 @@ def test_toxicity_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert all(0 <= r.score < 1e-9 and not r.predicted for r in toxicity_scores(docs, none).collect())
     assert toxicity_scores(docs.limit(0), none).count() == 0
+
+
+def test_insults_beside_marks_and_stretched_ones_are_looked_up(spark):
+    """The texts, insults included, are made up for the test."""
+    docs = spark.createDataFrame([("you are an idiot and they are a stupid idiot " * 50,)], "text string")
+    restore = Restorer(character_counts(docs))
+    for written in ["you,idiot", "and/or/idiot", "you—idiot", "<b>idiot</b>", "you!idiot", "you,1d1ot", "id" + "i" * 60 + "ot", "i" + "." * 50 + "diot", "idiot"]:
+        assert "idiot" in forms(written, restore), written
+    assert "stupid" in forms("you/$tupid", restore)
+    assert len(forms("ab1" * 50_000, restore)) == 3
