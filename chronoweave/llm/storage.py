@@ -13,15 +13,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+def written(df: DataFrame, job: str, codec: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back, packed by ``codec`` if given.
 
     The copy cuts the lineage, survives lost executors and lets later steps
     read only the columns they need.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 
