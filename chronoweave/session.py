@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +38,18 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return posixpath.join(checkpoint_root(spark), "chronoweave", job, run_id)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    This cuts the lineage as a checkpoint does.  The copy also has a known
+    size, so joins that repeat over many rounds are planned by it and not by an
+    estimate that grows with every round.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
