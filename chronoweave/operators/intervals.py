@@ -123,6 +123,11 @@ def _with_prev_end(intervals: DataFrame, keys: list[str], num_buckets: int | Non
     )
 
 
+def with_previous_end(intervals: DataFrame, keys, num_buckets: int | None = None) -> DataFrame:
+    """Distinct ``keys, start, end`` rows with ``previous_end``, the highest end of all earlier ones of the key."""
+    return _with_prev_end(intervals, _keys(keys), num_buckets).withColumnRenamed("_prev_end", "previous_end").drop(_B)
+
+
 def covered_length(
     df: DataFrame,
     keys,

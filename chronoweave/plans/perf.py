@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoweave.functions.intervals import interval_valid
 from chronoweave.functions.times import utc_hour, utc_minute
-from chronoweave.functions.tags import boolean_value, extract_tags, integer_value, tag_value
+from chronoweave.functions.tags import TAG_PATTERN, boolean_value, extract_tags, integer_value, tag_value
+from chronoweave.operators import intervals as iv
 from chronoweave.operators import records as rec
 from chronoweave.operators import windows as win
+from chronoweave.operators.asof import as_of
 from chronoweave.session import read_table
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+#: Epoch millisecond from which the seconds of ``time_ranges`` count: 2026-03-02 00:00 UTC.
+RANGES_ORIGIN_MS = 1_772_409_600_000
 
 
 def perf_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +313,70 @@ def perf_messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.first_copies(rec.distinct_fields(rec.payload_digest(m)))
 
 
+#: What starts the first line of a stack trace after its header.
+FRAME_START = "\n\tat "
+
+
+def stack_traces(records: DataFrame) -> DataFrame:
+    """Add ``exception`` and ``frame`` to the records whose ``message`` has a stack trace; others go.
+
+    A trace begins at the first line, after a message's own first line, that
+    starts with a tab and ``at``.  The line before it names the exception.
+    """
+    at = F.instr("message", FRAME_START)
+    header = F.substring_index(F.left("message", at - 1), "\n", -1)
+    name = F.substring_index(F.regexp_replace(header, TAG_PATTERN, ""), ":", 1)
+    line = F.substring_index(F.substring("message", at + len(FRAME_START), F.length("message")), "\n", 1)
+    return records.filter(at > 0).withColumns({
+        "exception": F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""), "frame": F.substring_index(line, "(", 1),
+    })
+
+
+def exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack traces in messages, grouped by app, exception and topmost frame.
+
+    Only the two names leave the parsing stage, never a trace.  Returns
+    ``app_name, exception, frame, n, first_seen, last_seen``.
+    """
+    traces = stack_traces(_parsed(spark, data_dir).withColumnRenamed("timestamp", "event_time"))
+    rows = rec.distinct_fields(traces.select(*rec.RECORD_ID, "app_name", "exception", "frame", "event_time"), carry=("event_time",))
+    return rows.groupBy("app_name", "exception", "frame").agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    )
+
+
+def busy_owners(ranges: DataFrame, origin_ms: int) -> DataFrame:
+    """How many owners of ``ranges(owner, start, end)`` are busy from each instant on where that changes.
+
+    Intervals are closed and in seconds after ``origin_ms``.  Returns ``at``,
+    in whole epoch milliseconds, and ``busy_workers``.
+    """
+    first, last = (F.round(F.col(x) * 1000).cast("long") + origin_ms for x in ("start", "end"))
+    # An owner counts once however many of its intervals hold an instant.
+    merged = iv.merge_intervals(ranges.filter(interval_valid("start", "end")).select("owner", first.alias("start"), (last + 1).alias("end")), "owner", "start", "end")
+    return iv.depth_profile(merged, [], "start", "end").select(F.col("t").alias("at"), F.col("after_count").alias("busy_workers"))
+
+
+def slowness_by_worker_load(spark: SparkSession, data_dir: str, origin_ms: int = RANGES_ORIGIN_MS) -> DataFrame:
+    """Outcome and duration of perf processes by the number of workers busy at their event time.
+
+    Records are added up per process and millisecond, then look up the latest
+    change in the number of busy workers; no record is joined with intervals.
+    ``origin_ms`` is the epoch millisecond from which intervals count.  Returns
+    ``process, busy_workers, n, n_failed, avg_duration``.
+    """
+    t = perf_tag_columns(spark, data_dir).filter("process IS NOT NULL AND event_time IS NOT NULL")
+    at = F.round(F.unix_micros("event_time") / 1000).cast("long")
+    failed = F.count(F.when(F.col("process_result").isin("Fail", "Timeout"), 1))
+    events = t.groupBy("process", at.alias("at")).agg(
+        F.count("*").alias("n"), failed.alias("failed"), F.count("process_duration").alias("timed"), F.sum("process_duration").alias("time")
+    )
+    rows = as_of(events, busy_owners(read_table(spark, data_dir, "time_ranges"), origin_ms), None, "at", "busy_workers")
+    return rows.groupBy("process", F.coalesce("busy_workers", F.lit(0)).alias("busy_workers")).agg(
+        F.sum("n").alias("n"), F.sum("failed").alias("n_failed"), (F.sum("time") / F.sum("timed")).alias("avg_duration")
+    )
+
+
 JOBS = {
     "decode_kafka_values": decode_kafka_values,
     "perf_payload_parse": perf_payload_parse,
