@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chronoweave.functions.times import utc_date
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -52,7 +54,7 @@ def interval_summary(pairs: Column | str, floor: float | None = None) -> Column:
     fold runs as a higher-order function inside the JVM.  With ``floor``, time
     below it is not measured.
     """
-    sorted_pairs = F.sort_array(_c(pairs))
+    sorted_pairs = sort_intervals(pairs)
 
     def clamp(x: Column) -> Column:
         return x if floor is None else F.greatest(x, F.lit(float(floor)))
@@ -78,6 +80,6 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 
 def offset_date(ts: Column | str, days: Column | int) -> Column:
-    """Date of ``ts`` plus ``days``, as ISO text."""
+    """UTC date of ``ts`` plus ``days``, as ISO text."""
     days = F.lit(days) if isinstance(days, int) else _c(days)
-    return F.date_format(F.date_add(F.to_date(_c(ts)), days), "yyyy-MM-dd")
+    return F.date_add(utc_date(ts), days).cast("string")

@@ -25,6 +25,8 @@ ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 # ISO calendar date.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+# A string, a mark or a plain word (number, true, false, null) of JSON text.
+JSON_PART_PATTERN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]:,]|[^\s"{}\[\]:,]++'
 
 
 def _c(col: Column | str) -> Column:
@@ -96,6 +98,24 @@ def json_text(variant: Column, key: str) -> Column:
     return F.try_variant_get(variant, _path(key), "string")
 
 
+def number_digits(text: Column | str, key: str) -> Column:
+    """The digits of a top-level JSON number just as the text has them; NULL if its key is written with escapes.
+
+    A parsed number would come back in another form: ``10.50`` as ``10.5``.
+    The text is cut into strings, marks and plain words, which are walked once.
+    """
+    parts = F.regexp_extract_all(_c(text), F.lit(JSON_PART_PATTERN), 0)
+
+    def step(seen: Column, part: Column) -> Column:
+        depth = seen["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        is_value = (seen["depth"] == 1) & (seen["last"] == ":") & (seen["name"] == F.lit(f'"{key}"'))
+        return F.struct(depth.alias("depth"), seen["last"].alias("name"), part.alias("last"), F.when(is_value, part).otherwise(seen["found"]).alias("found"))
+
+    nothing = F.lit(None).cast("string")
+    start = F.struct(F.lit(0).alias("depth"), nothing.alias("name"), nothing.alias("last"), nothing.alias("found"))
+    return F.aggregate(parts, start, step, lambda seen: seen["found"])
+
+
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Fractional epoch seconds to a timestamp, rounded to the microsecond."""
     micros = F.round(seconds * F.lit(1_000_000)).try_cast("bigint")
@@ -174,7 +194,10 @@ def apply_json_schema(
     cols = [is_json_object(text, v).alias("_is_object")]
     for field in schema.fields:
         key = renames.get(field.name, field.name)
-        cols.append(json_field(v, key, field.dataType, strict).alias(field.name))
+        value = json_field(v, key, field.dataType, strict)
+        if isinstance(field.dataType, T.StringType) and not strict:
+            value = F.when(_is_number(json_kind(v, key)), F.coalesce(number_digits(text, key), value)).otherwise(value)
+        cols.append(value.alias(field.name))
     return cols
 
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoweave.functions.intervals import interval_valid
+from chronoweave.functions.intervals import interval_overlaps, interval_valid
 from chronoweave.operators.joins import null_safe_join
 from chronoweave.session import checkpoint_root
 
@@ -344,7 +344,7 @@ def overlapping_pairs(
     ).withColumn("_tb", F.floor(F.col("b_s") / F.col("_w")))
     j = _join_on(cover, probe, keys + ["_w", "_tb"])
     later = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_id") < F.col("b_id")))
-    j = j.filter(later & (F.col("b_s") <= F.col("a_e")))
+    j = j.filter(later & interval_overlaps("a_s", "a_e", "b_s", "b_e"))
     return j.select(
         *keys,
         F.least("a_id", "b_id").alias("left_id"),

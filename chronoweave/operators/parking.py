@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chronoweave.functions.intervals import epoch_seconds
 from chronoweave.functions.json import apply_json_schema, utf8_text, with_parsed
 from chronoweave.functions.times import add_seconds, millis_between, utc_date
 
@@ -116,11 +117,11 @@ def fan_out_events(df: DataFrame, time: str, offsets: Sequence[int] | Column, ke
 
 def parking_json(process="process", supplier="supplier", channel="channel", hotel="hotel",
                  out_time="out_time", token="token", check_in="check_in") -> Column:
-    """An out event as UTF-8 JSON: times as epoch seconds, dates as ISO text."""
-    seconds = (F.unix_micros(out_time) / F.lit(1_000_000)).cast("decimal(20,6)")
+    """An out event as UTF-8 JSON: times as epoch seconds, dates as ISO text, NULL fields as null."""
+    seconds = epoch_seconds(out_time).cast("decimal(20,6)")
     body = F.struct(
         F.col(process).alias("process"), F.col(supplier).alias("supplier"), F.col(channel).alias("channel"),
         F.col(hotel).alias("hotel"), seconds.alias("out_time"), F.col(token).alias("token"),
         F.date_format(check_in, "yyyy-MM-dd").alias("check_in"),
     )
-    return F.encode(F.to_json(body), "UTF-8")
+    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")

@@ -19,6 +19,7 @@ from chronoweave.operators import parking as pk
 from chronoweave.operators.joins import null_safe_join
 from chronoweave.operators.ordering import with_position
 from chronoweave.session import read_table
+from chronoweave.sources.kafka import in_time_order, kafka_sink
 
 QUANTILE_ACCURACY = 10_000
 # Offsets, in seconds, of the out events generated for each in event.
@@ -206,16 +207,13 @@ def parking_outs_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_outs_job(spark: SparkSession, data_dir: str, servers: str, topic: str,
-                     client_id: str = "chronoweave-parking") -> None:
-    """Publish the out events to a Kafka topic in out_time order, gzip-compressed."""
-    from chronoweave.sources.kafka import kafka_sink
-
-    o = pk.usable_outs(outs(spark, data_dir)).withColumnRenamed("event_time", "out_time")
-    ordered = o.orderBy("out_time", "partition", "offset").select(
-        F.lit(None).cast("binary").alias("key"), pk.parking_json().alias("value")
-    )
-    kafka_sink(ordered, servers, topic, client_id=client_id)
+def publish_outs(
+    spark: SparkSession, data_dir: str, servers: str, topic: str, partitions: int, client_id: str = "chronoweave-parking"
+) -> None:
+    """Publish the out events to a Kafka topic of ``partitions`` partitions, gzip-compressed, each partition by out time."""
+    o = pk.usable_outs(outs(spark, data_dir)).withColumnRenamed("event_time", "out_time").withColumnRenamed("partition", "source_partition")
+    ordered = in_time_order(o, "out_time", partitions, "source_partition", "offset")
+    kafka_sink(ordered.select(F.lit(None).cast("binary").alias("key"), pk.parking_json().alias("value"), "partition"), servers, topic, client_id=client_id)
 
 
 def fan_out_parking_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoweave.functions.intervals import interval_valid
 from chronoweave.operators import intervals as iv
-from chronoweave.session import read_table, run_folder
+from chronoweave.session import read_table, run_folder, written
 from chronoweave.sources.sinks import write_table
 
 # Load instant that separates the stored table from newly loaded rows in the
@@ -55,36 +55,54 @@ def merged_table_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     return paths
 
 
-def incremental_merge_job(
-    spark: SparkSession, stored_path: str, new_rows: DataFrame, out_path: str
-) -> str:
-    """Merge newly loaded rows into a stored per-owner merged table.
+#: Folders over which the owners of a stored table are spread.
+OWNER_BUCKETS = 64
 
-    The stored table (``owner, start, end, n_ranges``) is read; only owners
-    the new rows touch are re-merged, the others are copied as they are; the
-    result is written to ``out_path``.
+
+def _write_merged(ranges: DataFrame, path: str) -> None:
+    # Large buckets are written by several tasks.
+    rows = ranges.select(owner_bucket().alias("bucket"), "owner", "start", "end", F.col("n_ranges").cast("long").alias("n_ranges")).hint("rebalance", "bucket")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def owner_bucket() -> Column:
+    """The folder of a stored table that holds an owner's ranges."""
+    return F.pmod(F.xxhash64("owner"), F.lit(OWNER_BUCKETS)).cast("int")
+
+
+def store_merged_ranges(ranges: DataFrame, path: str) -> None:
+    """Write a new table of merged ranges per owner at ``path``, spread over folders by owner."""
+    _write_merged(iv.merge_intervals(ranges, "owner", "start", "end"), path)
+
+
+def add_to_merged_ranges(new: DataFrame, path: str) -> None:
+    """Add valid intervals to the table that :func:`store_merged_ranges` wrote at ``path``.
+
+    Only the folders of owners with new intervals are read, and only they are
+    written again; within them only those owners' ranges are merged anew.  The
+    merged ranges are written aside first, so nothing reads a folder while it is
+    replaced.
     """
-    stored = spark.read.parquet(stored_path)
-    updated = iv.merge_intervals_incremental(stored, new_rows, "owner", "start", "end")
-    return write_table(updated.select("owner", "start", "end", "n_ranges"), out_path)
+    spark = new.sparkSession
+    stored = spark.read.schema("owner string, start double, end double, n_ranges long, bucket int").parquet(path)
+    # At most one number for every folder.
+    touched = [r["bucket"] for r in new.select(owner_bucket().alias("bucket")).distinct().collect()]
+    merged = iv.merge_intervals_incremental(stored.filter(F.col("bucket").isin(touched)), new, "owner", "start", "end")
+    _write_merged(written(merged, "merged_ranges"), path)
 
 
 def merge_ranges_incremental(
-    spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
-    """Stored merge of rows loaded before ``cutoff``, updated with later rows.
+    """A stored merge of the rows loaded before ``cutoff``, updated in place with the later ones.
 
-    The stored table is written to the checkpoint area first, as the job that
-    keeps the table would have left it; the update then reads it back.
+    The table is kept in ``merged`` under ``out_dir``.
     """
     v = valid_ranges(spark, data_dir)
-    old = v.filter(F.col("loaded_at") < F.lit(cutoff))
-    new = v.filter(F.col("loaded_at") >= F.lit(cutoff))
-    base = run_folder(spark, "merge_ranges_incremental")
-    stored = iv.merge_intervals(old, "owner", "start", "end").select("owner", "start", "end", "n_ranges")
-    write_table(stored, f"{base}/stored")
-    merged = iv.merge_intervals_incremental(spark.read.parquet(f"{base}/stored"), new, "owner", "start", "end")
-    return merged.select("owner", "start", "end", F.col("n_ranges").cast("long"))
+    path = (out_dir or run_folder(spark, "merge_ranges_incremental")).rstrip("/") + "/merged"
+    store_merged_ranges(v.filter(F.col("loaded_at") < F.lit(cutoff)), path)
+    add_to_merged_ranges(v.filter(F.col("loaded_at") >= F.lit(cutoff)), path)
+    return spark.read.schema("owner string, start double, end double, n_ranges long").parquet(path)
 
 
 def range_covered_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chronoweave.functions.intervals import interval_summary, interval_valid
+from chronoweave.functions.intervals import epoch_seconds, interval_summary, interval_valid
 from chronoweave.functions.json import apply_json_schema, encode_json
 from chronoweave.operators import intervals as iv
 from chronoweave.operators import spans as sp
 from chronoweave.operators.joins import null_safe_join
 from chronoweave.session import read_table
+from chronoweave.sources.kafka import kafka_sink
 from chronoweave.sources.sinks import preview, write_table
 
 BUSY_QUANTILE_ACCURACY = 10_000
@@ -91,7 +92,7 @@ def span_late_lines(spark: SparkSession, data_dir: str, min_delay_s: float = 60.
     """Lines received more than ``min_delay_s`` after the time they report."""
     ev = span_events(spark, data_dir)
     reported = F.coalesce(F.col("start"), F.col("end"))
-    delay = F.unix_micros("received_at") / F.lit(1e6) - reported
+    delay = epoch_seconds("received_at") - reported
     return (
         ev.select("line_no", "root_id", "span_id", "received_at", reported.alias("reported"),
                   delay.alias("delay_s"))
@@ -259,6 +260,11 @@ def trace_results_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_busy_times(spark: SparkSession, data_dir: str, servers: str, topic: str, client_id: str = "chronoweave-traces") -> None:
+    """Publish busy time per trace to a Kafka topic, keyed by the trace's root id."""
+    kafka_sink(trace_results_publish(spark, data_dir).select("key", "value"), servers, topic, client_id=client_id)
+
+
 # --- jobs that write tables --------------------------------------------------
 
 def busy_time_job(spark: SparkSession, data_dir: str, out_dir: str, show: bool = True) -> dict[str, str]:

@@ -10,6 +10,7 @@ stream through the file source with the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronoweave.operators.records import KAFKA_SCHEMA
@@ -46,13 +47,25 @@ def _producer_options(client_id: str | None, compression: str | None) -> dict[st
 
 def kafka_sink(df: DataFrame, servers: str, topic: str, client_id: str | None = None,
                compression: str | None = "gzip", **options) -> None:
-    """Publish a batch DataFrame with ``value`` (and optional ``key``) columns."""
+    """Publish a batch DataFrame with ``value`` (and optional ``key`` and ``partition``) columns."""
     w = df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
     for k, v in {**_producer_options(client_id, compression), **options}.items():
         w = w.option(k, v)
     w.save()
 
 
+def in_time_order(records: DataFrame, time: str, partitions: int, *tiebreak: str) -> DataFrame:
+    """Records with the Kafka ``partition`` each will go to, such that every partition is written by time.
+
+    A topic keeps the order of writing within a partition only.  So each of its
+    ``partitions`` partitions gets one writing task, which sends its records by
+    ``time``, then ``tiebreak``.  Records are dealt out by a hash of both, which
+    keeps the partitions equal in size.
+    """
+    dealt = records.withColumn("partition", F.pmod(F.xxhash64(time, *tiebreak), F.lit(partitions)).cast("int"))
+    return dealt.repartitionById(partitions, "partition").sortWithinPartitions(time, *tiebreak)
+
+
 def kafka_stream_sink(stream: DataFrame, servers: str, topic: str, checkpoint: str,
                       client_id: str | None = None, compression: str | None = "gzip",
                       **options) -> DataStreamWriter:

@@ -100,11 +100,11 @@ def test_published_outs_round_trip(spark, folder):
         assert r.key is None
         body = json.loads(bytes(r.value).decode("utf-8"))
         t = typed[(r.source_partition, r.source_offset)]
-        assert body["token"] == t.token and body.get("hotel") == t.hotel
-        assert body.get("channel") == t.channel and body.get("supplier") == t.supplier
+        assert set(body) == {"process", "supplier", "channel", "hotel", "out_time", "token", "check_in"}
+        assert (body["token"], body["hotel"], body["channel"], body["supplier"]) == (t.token, t.hotel, t.channel, t.supplier)
         us = round(float(body["out_time"]) * 1e6)
         assert us == round(_ts(t.event_time).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
-        assert body.get("check_in") == (t.check_in.isoformat() if t.check_in else None)
+        assert body["check_in"] == (t.check_in.isoformat() if t.check_in else None)
 
 
 def test_quantiles_within_rank(spark, folder):
