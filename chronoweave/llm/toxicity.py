@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.storage import read
+from chronoweave.llm.storage import read, written
 
 #: Letters that a character may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 #: Cost, as a negative log probability, of each disguise.
-LOOKALIKE_COST, REPEAT_COST, FILLER_COST = 1.0, 0.7, 0.7
+LOOKALIKE_COST, REPEAT_COST, FILLER_COST, GAP_COST = 1.0, 0.7, 0.7, 2.0
 #: Cost of taking a character that resembles a letter for a mere filler.
 IGNORED_COST = 8.0
 #: Score from which a document counts as toxic.
@@ -46,7 +46,8 @@ _MARKS = ".,;:?\"'()[]{}<>«»“”„…-–—*_#%&"
 _STRETCHED = re.compile(r"(.)\1{3,}", re.S)
 _BETWEEN_ALL = re.compile(r"[\W_]+")
 _BETWEEN_MARKS = re.compile(rf"[^\w{re.escape(''.join(x for x in LOOKALIKES if not x.isdigit()))}]+|_+")
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*]{1,2}[^\W_]){3,}(?!\w)")
+# Three or more pieces in a row, short enough to be parts of a word written apart.
+_PIECES = re.compile(r"(?<!\S)(?:[^\s]{1,2}[ \t]{1,2}){2,}[^\s]{1,3}(?!\S)")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -114,7 +115,10 @@ class Restorer:
         out = []
         for run in re.finditer(r"(.)\1*", word, re.S):
             char, n = run[1], len(run[0])
-            if char.isalpha():
+            if char == " ":
+                # A gap ends a word and begins another, or stands inside one.
+                ways = [("  ", 0.0), ("", GAP_COST)]
+            elif char.isalpha():
                 ways = [(char * n, 0.0)] if n < 3 else [(char, REPEAT_COST), (char * 2, REPEAT_COST)]
                 if n == 2 and char in self.rarely_double:
                     ways.append((char, REPEAT_COST))
@@ -125,7 +129,7 @@ class Restorer:
         return out
 
     def __call__(self, word: str) -> str:
-        """The Viterbi path through the lattice of a word in lower case."""
+        """The Viterbi path through the lattice of a word, or of pieces with gaps, in lower case."""
         # A path is its last string and the path before it, so long words cost no more per character.
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for ways in self.lattice(word):
@@ -169,10 +173,13 @@ def forms(written: str, restore: Restorer) -> tuple[str, ...]:
     return tuple({x for part in parts if len(part) > 2 for x in _word_forms(part, restore)})
 
 
-def written_words(text: str) -> set[str]:
-    """The distinct words of a text; letters written apart count as one word as well."""
+def written_words(text: str, restore: Restorer) -> set[str]:
+    """The distinct words of a text, and those that rows of short pieces most likely stand for."""
     text = text.lower()
-    return {*text.split(), *(re.sub(r"[\W_]", "", m) for m in _SPACED.findall(text))}
+    words = set(text.split())
+    for pieces in set(_PIECES.findall(text)):
+        words.update(restore(" ".join(pieces.split())).split())
+    return words
 
 
 def learn_evidence(labelled: DataFrame, restore: Restorer) -> dict[str, float]:
@@ -190,7 +197,7 @@ def learn_evidence(labelled: DataFrame, restore: Restorer) -> dict[str, float]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 found: set[str] = set()
-                for word in written_words(text):
+                for word in written_words(text, restore):
                     if word not in known:
                         known[word] = forms(word, restore)
                     found.update(known[word])
@@ -228,7 +235,7 @@ class Scorer:
         if not text:
             return 0.0, 0.0
         known = self.known
-        weights = [w if (w := known.get(x)) is not None else self._weight(x) for x in written_words(text)]
+        weights = [w if (w := known.get(x)) is not None else self._weight(x) for x in written_words(text, self.restore)]
         top = sorted(filter(None, weights), reverse=True)[:3]
         return (top[0], sum(top)) if top else (0.0, 0.0)
 
@@ -268,7 +275,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = LAB
     known = known.where(~held_out(F.col("doc_id")))
     share = min(1.0, most_labelled / max(known.count(), 1))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    learnt = rows.where("text is not null").join(known, "doc_id").select("text", "toxic")
+    # The sample is small whatever the corpus, so texts stay where they are and only the sampled ones are kept.
+    learnt = written(rows.where("text is not null").join(F.broadcast(known), "doc_id").select("text", "toxic"), "labelled_texts")
 
     restore = Restorer(character_counts(rows))
     evidence = learn_evidence(learnt, restore)
