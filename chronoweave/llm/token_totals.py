@@ -2,56 +2,44 @@
 
 Totals per source, language and tokenizer version are sums, so a new document
 adds its tokens, a deleted one takes them back and a revised count does both.
-A batch of changes is summed first and then appended to a small ledger under
-its batch id.  A batch that is sent again changes nothing, and an attempt that
-broke off half-way is not counted.
+A batch of changes is summed first and appended to a small ledger as one
+attempt; a mark then says which attempt counts for the batch id.  A batch that
+is sent again changes nothing, whatever it holds, and an attempt that broke off
+half-way never gets a mark.
 """
 
 from __future__ import annotations
 
-import base64
 import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import SparkFiles
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.storage import checkpointed, read
-from chronoweave.session import run_folder
+from chronoweave.llm.token_alignment import BYTE_FILE, byte_tokenizer
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
-#: How texts are split before byte pairs merge; part of the tokenizer's definition.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
-LEDGER = "batch string, attempt string, groups long, source string, lang string, tokenizer string, documents long, tokens long"
+LEDGER = "attempt string, source string, lang string, tokenizer string, documents long, tokens long"
+MARKS = "batch string, attempt string"
 
 
-@lru_cache
-def _encoding(name: str):
-    import tiktoken
-
-    with open(SparkFiles.get(name), "rb") as f:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-def count_tokens(docs: DataFrame, rank_path: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Tokens of every row of ``docs(doc_id, text, source, lang)``.
 
     Returns ``doc_id, source, lang, tokenizer, tokens``.  The tokenizer is
     named after its rank file, so a new version is a new file.  Null and empty
     texts have 0 tokens.  Other columns are ignored.
     """
-    docs.sparkSession.sparkContext.addFile(rank_path)
-    name = posixpath.basename(rank_path)
+    docs.sparkSession.sparkContext.addFile(tokenizer_path)
+    name = posixpath.basename(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(name).encode_ordinary
+        encode, _ = byte_tokenizer(SparkFiles.get(name))
         for batch in batches:
             sizes = [len(encode(x)) if (x := text.as_py()) else 0 for text in batch.column("text")]
             rest = [batch.column(c) for c in ("doc_id", "source", "lang")]
@@ -72,33 +60,38 @@ def changes(added: DataFrame | None = None, removed: DataFrame | None = None) ->
 
 
 class TokenTotals:
-    """The ledger of token totals in one folder."""
+    """The ledger of token totals in one folder.
+
+    One writer at a time commits to it.  An empty ledger has no totals.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _read(self, part: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def commit(self, batch: str, change: DataFrame) -> None:
-        """Add the summed ``change`` (see :func:`changes`) under a batch id; the first complete attempt counts."""
+        """Add the summed ``change`` (see :func:`changes`) under a batch id; nothing happens if that id is marked already."""
+        if not self._read("marks", MARKS).where(F.col("batch") == batch).isEmpty():
+            return
+        attempt = uuid.uuid4().hex
         sums = change.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        sums = sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-        # One row per source, language and version; the number of them tells a complete attempt.
-        sums = checkpointed(sums)
-        groups = sums.count()
-        rows = sums.withColumn("groups", F.lit(groups).cast("long")).select(*[x.split()[0] for x in LEDGER.split(", ")])
-        rows.write.mode("append").parquet(self.path)
+        sums.select(F.lit(attempt).alias("attempt"), *KEYS, "documents", "tokens").write.mode("append").parquet(f"{self.path}/sums")
+        self.spark.createDataFrame([(batch, attempt)], MARKS).coalesce(1).write.mode("append").parquet(f"{self.path}/marks")
 
     def totals(self) -> DataFrame:
         """Documents and tokens per source, language and tokenizer version; groups that are empty again go."""
-        rows = self.spark.read.schema(LEDGER).parquet(self.path)
-        attempts = rows.groupBy("batch", "attempt", "groups").agg(F.count("*").alias("n")).where("n = groups")
-        counted = attempts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        sums = rows.join(counted, ["batch", "attempt"]).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        rows = self._read("sums", LEDGER).join(self._read("marks", MARKS), "attempt")
+        sums = rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents != 0 or tokens != 0")
 
 
-def document_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token totals after all documents have been added to a new ledger as one batch."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    ledger = TokenTotals(spark, run_folder(spark, "token_totals"))
-    ledger.commit("documents", changes(added=count_tokens(read(spark, data_dir, "documents"), os.path.join(folder, RANK_FILE))))
-    return ledger.totals()
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary that documents are counted with, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_FILE)

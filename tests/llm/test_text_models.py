@@ -7,10 +7,11 @@ import random
 
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chronoweave.llm.piece_transducer import MODEL_FILE, encode_texts
-from chronoweave.llm.token_totals import RANK_FILE, TokenTotals, changes, count_tokens
-from chronoweave.llm.toxicity import Restorer, character_counts, forms, toxicity_scores, without_toxic
+from chronoweave.llm.token_totals import TokenTotals, changes, count_tokens, tokenizer_file
+from chronoweave.llm.toxicity import Restorer, character_counts, forms, toxicity_scores, without_toxic, written_words
 from chronoweave.session import run_folder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -32,20 +33,41 @@ def test_encoding_equals_the_public_library_and_decodes_to_the_text(spark):
 
 
 def test_token_totals_follow_changes_and_ignore_repeated_batches(spark):
-    ranks = os.path.join(FOLDER, RANK_FILE)
     schema = "doc_id long, text string, source string, lang string, tokens string"
-    count = lambda *rows: count_tokens(spark.createDataFrame([(*r, "x") for r in rows], schema), ranks)
+    count = lambda *rows: count_tokens(spark.createDataFrame([(*r, "x") for r in rows], schema), tokenizer_file())
     ledger = TokenTotals(spark, run_folder(spark, "totals_test"))
+    assert ledger.totals().count() == 0
     old, new = count((1, "one two", "a", "en")), count((1, "one two three four", "a", "en"))
     first = changes(added=count((1, "one two", "a", "en"), (2, None, None, "en"), (3, "", "a", None), (4, "x", "b", "en")))
     ledger.commit("day 1", first)
-    ledger.commit("day 1", first)
+    for _ in range(4):
+        ledger.commit("day 1", changes(added=count((9, "sent again with other content", "a", "en"))))
     ledger.commit("day 2", changes(added=new, removed=old.unionByName(count((4, "x", "b", "en")))))
     ledger.commit("day 3", first.limit(0))
     got = {(r.source, r.lang): (r.documents, r.tokens) for r in ledger.totals().collect()}
     assert got == {("a", "en"): (1, 4), (None, "en"): (1, 0), ("a", None): (1, 0)}
 
 
+def test_totals_equal_a_recount_after_random_changes(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    rng, kept = random.Random(6), {}
+    schema = "doc_id long, text string, source string, lang string"
+    ledger = TokenTotals(spark, run_folder(spark, "totals_test"))
+    for batch in range(4):
+        gone = [(k, *kept.pop(k)) for k in rng.sample(sorted(kept), len(kept) // 3)]
+        new = [(k, rng.choice(["a b", "long  text\n\n" * 9, "", None, " " * 5000, "\n" * 200_000 + "x", "é1"]), rng.choice(["s", "t", None]), rng.choice(["en", "de"])) for k in range(batch * 30, batch * 30 + 30)]
+        # Some of those that went come back with another text.
+        new += [(k, "revised", *rest) for k, _, *rest in gone[::2]]
+        kept.update({k: tuple(rest) for k, *rest in new})
+        added, removed = (count_tokens(spark.createDataFrame(x, schema), tokenizer_file()) for x in (new, gone))
+        ledger.commit(str(batch), changes(added, removed))
+    want = {}
+    for text, *group in kept.values():
+        documents, tokens = want.get(tuple(group), (0, 0))
+        want[tuple(group)] = documents + 1, tokens + len(tokenizer.encode(text or "").ids)
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in ledger.totals().collect()} == want
+
+
 def test_disguised_insults_of_held_out_documents_are_found(spark):
     """The texts, insults included, are made up for the test."""
     rng = random.Random(9)
@@ -87,3 +109,13 @@ def test_insults_beside_marks_and_stretched_ones_are_looked_up(spark):
         assert "idiot" in forms(written, restore), written
     assert "stupid" in forms("you/$tupid", restore)
     assert len(forms("ab1" * 50_000, restore)) == 3
+
+
+def test_gaps_inside_words_are_weighed_against_word_ends(spark):
+    """The texts, insults included, are made up for the test."""
+    docs = spark.createDataFrame([("you are a moron and so is the stupid idiot over there " * 50,)], "text string")
+    restore = Restorer(character_counts(docs))
+    for written, word in {"m o r o n": "moron", "a m o r o n": "moron", "$ t u p i d": "stupid", "mo r on": "moron", "so 1 d 1 0 t": "idiot", "st up id": "stupid"}.items():
+        assert word in written_words(f"They said {written} there", restore), written
+    assert {"so", "is", "a"} <= written_words("so is a", restore)
+    assert len(written_words("a b " * 50_000, restore)) < 100
