@@ -7,7 +7,7 @@ tokens of both end at one byte the text falls into groups; the product of the
 two matrices of tokens by groups links the tokens that share a group.
 
 The matrices are plain arrays of row starts and column numbers.  They are built
-for a few megabytes of text at a time, whatever the length of a document.
+for about a megabyte of text at a time, whatever the length of a document.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space too long for the fast encoder, whose pattern backtracks over it.
 LONG_BLANK = re.compile(r"\s{1000}")
 #: Bytes of text whose matrices are built at a time.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 #: Columns of :func:`align_tokens`.
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>, link_a array<int>, link_b array<int>"
 
@@ -47,17 +47,25 @@ class Csr(NamedTuple):
     columns: np.ndarray
 
 
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where parts of these sizes begin, and where the last one ends."""
+    out = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, out=out[1:])
+    return out
+
+
 def by_parts(sizes: np.ndarray) -> Csr:
     """Rows that take the columns in turn, each as many as its size."""
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    return Csr(starts, np.arange(starts[-1]))
+    starts = _bounds(sizes)
+    return Csr(starts, np.arange(starts[-1], dtype=np.int32))
 
 
 def transposed(m: Csr, width: int) -> Csr:
     """The transpose of a matrix with ``width`` columns."""
-    rows = np.repeat(np.arange(len(m.starts) - 1), np.diff(m.starts))
-    order = np.argsort(m.columns, kind="stable")
-    return Csr(np.concatenate([[0], np.cumsum(np.bincount(m.columns, minlength=width))]), rows[order])
+    rows = np.repeat(np.arange(len(m.starts) - 1, dtype=np.int32), np.diff(m.starts))
+    if np.any(m.columns[1:] < m.columns[:-1]):
+        rows = rows[np.argsort(m.columns, kind="stable")]
+    return Csr(_bounds(np.bincount(m.columns, minlength=width)), rows)
 
 
 def row_products(a: Csr, b: Csr) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,9 +74,9 @@ def row_products(a: Csr, b: Csr) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Every row of ``a`` picks rows of ``b``; equal columns among them add up.
     """
     taken = np.diff(b.starts)[a.columns]
-    first = np.concatenate([[0], np.cumsum(taken)])
-    columns = b.columns[np.repeat(b.starts[a.columns] - first[:-1], taken) + np.arange(first[-1])]
-    rows = np.repeat(np.repeat(np.arange(len(a.starts) - 1), np.diff(a.starts)), taken)
+    first = _bounds(taken)
+    columns = b.columns[np.repeat(b.starts[a.columns] - first[:-1], taken) + np.arange(first[-1], dtype=np.int32)]
+    rows = np.repeat(np.arange(len(a.starts) - 1, dtype=np.int32), np.diff(first[a.starts]))
     if np.any((rows[1:] == rows[:-1]) & (columns[1:] < columns[:-1])):
         order = np.lexsort((columns, rows))
         rows, columns = rows[order], columns[order]
@@ -89,7 +97,10 @@ class Alignment(NamedTuple):
 def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
     """Align two lists of tokens by their sizes in bytes; both cover the same bytes and no token is empty."""
     a_at, b_at = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    ends, a_ends, b_ends = np.intersect1d(a_at, b_at, assume_unique=True, return_indices=True)
+    is_end = np.zeros((2, int(a_sizes.sum()) + 1), bool)
+    is_end[0, a_at], is_end[1, b_at] = True, True
+    a_ends, b_ends = np.flatnonzero(is_end[1, a_at]), np.flatnonzero(is_end[0, b_at])
+    ends = a_at[a_ends]
     found = []
     # Blocks end where groups end, so no link crosses them.
     cuts = np.unique(np.searchsorted(ends, np.arange(BLOCK, ends[-1] + BLOCK, BLOCK)).clip(max=len(ends) - 1)) if len(ends) else []
@@ -118,11 +129,19 @@ def byte_characters() -> dict[str, int]:
     return {chr(x): x for x in shown} | {chr(256 + k): x for k, x in enumerate(hidden)}
 
 
+@lru_cache
+def _plain_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = True
+    return found
+
+
 @lru_cache
 def byte_tokenizer(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
     """Encoder and token bytes of a byte-level vocabulary; names of special tokens are plain text to it."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
@@ -131,8 +150,6 @@ def byte_tokenizer(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]
     pieces = [b""] * (max(tokens.values()) + 1)
     for x, k in tokens.items():
         pieces[k] = x
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     merges = [x if isinstance(x, str) else " ".join(x) for x in model["merges"]]
     # With ids in the order of the merges, ids are ranks and the faster encoder gives the same tokens.
     ranked = all(model["vocab"].get(x.replace(" ", "")) == 256 + k for k, x in enumerate(merges))
@@ -141,7 +158,7 @@ def byte_tokenizer(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]
 
     def encode(text: str) -> np.ndarray:
         if fast is None or LONG_BLANK.search(text):
-            return np.array(plain.encode(text, add_special_tokens=False).ids, np.int32)
+            return np.array(_plain_tokenizer(path).encode(text, add_special_tokens=False).ids, np.int32)
         return fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
     return encode, pieces
@@ -162,6 +179,55 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int32()))
 
 
+def _aligned(ids: list, a: list[np.ndarray], b: list[np.ndarray], a_bytes: np.ndarray, b_bytes: np.ndarray) -> pa.RecordBatch:
+    """Align the tokens of some texts that are laid end to end."""
+    counts = [np.cumsum([len(x) for x in tokens]) for tokens in (a, b)]
+    a_ids, b_ids = np.concatenate(a), np.concatenate(b)
+    found = align(a_bytes[a_ids], b_bytes[b_ids])
+    # The last group of a text ends with its last token.
+    groups = np.searchsorted(found.a_ends, counts[0], side="right")
+    before = [np.repeat(np.concatenate([[0], x[:-1]]), np.diff(groups, prepend=0)) for x in counts]
+    a_at, b_at = np.cumsum(a_bytes[a_ids]), np.cumsum(b_bytes[b_ids])
+    together = a_at[found.overlap_a] == b_at[found.overlap_b]
+    link_a, link_b = found.overlap_a[together], found.overlap_b[together]
+    links = np.searchsorted(link_a, counts[0])
+    columns = [pa.array(ids, pa.int64()), _lists(a_ids, counts[0]), _lists(b_ids, counts[1]), _lists(found.a_ends - before[0], groups), _lists(found.b_ends - before[1], groups)]
+    return pa.RecordBatch.from_arrays([*columns, _lists(a_ids[link_a], links), _lists(b_ids[link_b], links)], [x.split()[0] for x in ALIGNED.split(", ")])
+
+
+def aligned_batches(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    """Align batches of ``doc_id, text`` within a task, see :func:`align_tokens`; gives a batch for about every megabyte."""
+    (encode_a, a_pieces), (encode_b, b_pieces) = byte_tokenizer(byte_path), piece_tokenizer(piece_path)
+    sizes = [np.array([len(x) for x in pieces]) for pieces in (a_pieces, b_pieces)]
+    none = np.zeros(0, np.int32)
+    for batch in batches:
+        ids, a, b, held = [], [], [], 0
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            text, of_a, of_b = text.as_py(), none, none
+            if text:
+                whole = (" " + text).encode()
+                of_a, of_b = encode_a(" " + text), encode_b(text)
+                # Bytes can only be lost by A, but be changed by B.
+                if sizes[0][of_a].sum() != len(whole) or b"".join(map(b_pieces.__getitem__, of_b.tolist())) != whole:
+                    of_a = of_b = none
+                held += len(whole)
+            ids.append(doc_id)
+            a.append(of_a)
+            b.append(of_b)
+            if held >= BLOCK:
+                yield _aligned(ids, a, b, *sizes)
+                ids, a, b, held = [], [], [], 0
+        if ids:
+            yield _aligned(ids, a, b, *sizes)
+
+
+def _texts(docs: DataFrame, *paths: str) -> tuple[DataFrame, list[str]]:
+    """The columns to align, and the names under which tasks find the tokenizers."""
+    for path in paths:
+        docs.sparkSession.sparkContext.addFile(path)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), [posixpath.basename(x) for x in paths]
+
+
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and a SentencePiece model (B) over ``docs(doc_id, text)``.
 
@@ -174,48 +240,15 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     changes, such as those with U+2581 in them.  Repeated rows are aligned
     alike, and other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    for path in (byte_path, piece_path):
-        context.addFile(path)
-    files = [posixpath.basename(x) for x in (byte_path, piece_path)]
-
-    def aligned(ids: list, a: list[np.ndarray], b: list[np.ndarray], a_bytes: np.ndarray, b_bytes: np.ndarray) -> pa.RecordBatch:
-        counts = [np.cumsum([len(x) for x in tokens]) for tokens in (a, b)]
-        a_ids, b_ids = np.concatenate(a), np.concatenate(b)
-        found = align(a_bytes[a_ids], b_bytes[b_ids])
-        # The last group of a text ends with its last token.
-        groups = np.searchsorted(found.a_ends, counts[0], side="right")
-        before = [np.repeat(np.concatenate([[0], x[:-1]]), np.diff(groups, prepend=0)) for x in counts]
-        a_at, b_at = np.cumsum(a_bytes[a_ids]), np.cumsum(b_bytes[b_ids])
-        together = a_at[found.overlap_a] == b_at[found.overlap_b]
-        link_a, link_b = found.overlap_a[together], found.overlap_b[together]
-        links = np.searchsorted(link_a, counts[0])
-        columns = [pa.array(ids, pa.int64()), _lists(a_ids, counts[0]), _lists(b_ids, counts[1]), _lists(found.a_ends - before[0], groups), _lists(found.b_ends - before[1], groups)]
-        return pa.RecordBatch.from_arrays([*columns, _lists(a_ids[link_a], links), _lists(b_ids[link_b], links)], [x.split()[0] for x in ALIGNED.split(", ")])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (encode_a, a_pieces), (encode_b, b_pieces) = byte_tokenizer(SparkFiles.get(files[0])), piece_tokenizer(SparkFiles.get(files[1]))
-        sizes = [np.array([len(x) for x in pieces]) for pieces in (a_pieces, b_pieces)]
-        none = np.zeros(0, np.int32)
-        for batch in batches:
-            ids, a, b, held = [], [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text, of_a, of_b = text.as_py(), none, none
-                if text:
-                    whole = (" " + text).encode()
-                    of_a, of_b = encode_a(" " + text), encode_b(text)
-                    if any(b"".join(map(pieces.__getitem__, x.tolist())) != whole for pieces, x in ((a_pieces, of_a), (b_pieces, of_b))):
-                        of_a = of_b = none
-                    held += len(whole)
-                ids.append(doc_id), a.append(of_a), b.append(of_b)
-                if held >= BLOCK:
-                    yield aligned(ids, a, b, *sizes)
-                    ids, a, b, held = [], [], [], 0
-            if ids:
-                yield aligned(ids, a, b, *sizes)
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(encode, ALIGNED)
+    rows, names = _texts(docs, byte_path, piece_path)
+    return rows.mapInArrow(lambda batches: aligned_batches(batches, *map(SparkFiles.get, names)), ALIGNED)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches cut to fewer rows, as a batch of long documents holds very many links."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -227,7 +260,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             a, b = (batch.column(x).flatten().to_numpy().astype(np.int64) for x in ("link_a", "link_b"))
             pairs, n = np.unique(a << 32 | b, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(n, pa.int64())], ["a_id", "b_id", "links"])
@@ -259,11 +292,12 @@ def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     of the groups (empty without tokens).
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    found = align_tokens(read(spark, data_dir, "documents"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE))
+    docs, files = _texts(read(spark, data_dir, "documents"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list[str] = []
-        for batch in batches:
+        # Within the same task, so the token lists never leave it.
+        for batch in aligned_batches(batches, *map(SparkFiles.get, files)):
             lists = [batch.column(x) for x in ("a_ids", "b_ids", "a_ends", "b_ends")]
             starts, values = [x.offsets.to_numpy() for x in lists], [x.values.to_numpy() for x in lists]
             most = max((int(x.max()) for x in values[:2] if len(x)), default=-1)
@@ -277,7 +311,7 @@ def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
                 [batch.column("doc_id"), *sizes, pa.array(hashed, pa.string()), batch.column("link_a"), batch.column("link_b")],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
 
-    rows = written(found.mapInArrow(digest, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"), "token_alignment", "zstd")
+    rows = written(docs.mapInArrow(digest, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"), "token_alignment", "zstd")
     # One row for each two ids that can be linked at most, see link_counts.
     counts = link_counts(rows).toPandas().sort_values(["a_id", "b_id"])
     best = counts["links"] == counts.groupby("b_id")["links"].transform("max")
@@ -285,7 +319,7 @@ def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, is_best = table.value
-        for batch in batches:
+        for batch in _parts(batches):
             ends = batch.column("link_a").offsets.to_numpy()
             a, b = (batch.column(x).flatten().to_numpy().astype(np.int64) for x in ("link_a", "link_b"))
             at = np.searchsorted(pairs, a << 32 | b)
