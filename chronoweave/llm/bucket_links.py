@@ -127,6 +127,25 @@ def crowded(members: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket").groupBy("id").agg(F.collect_list(F.struct("bucket", "n")).alias("in"))
 
 
+def tiles(items: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The rows of ``items(id, in, ...)`` once for each tile they take part in.
+
+    A tile compares two blocks of a bucket with each other, or one block with
+    itself.  Adds ``bucket``, ``tile``, ``side`` (the item's block) and
+    ``across`` (whether the tile has two blocks).
+    """
+    rows = items.select("*", F.explode("in").alias("b")).drop("in")
+    parts = F.ceil(F.col("b.n") / F.lit(block)).cast("int")
+    rows = rows.select(
+        "*", F.col("b.bucket").alias("bucket"), parts.alias("parts"), F.pmod(F.xxhash64("id", "b.bucket"), parts).cast("int").alias("side")
+    ).drop("b")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return rows.withColumns({
+        "across": F.col("side") != F.col("other"),
+        "tile": F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")),
+    }).drop("parts", "other")
+
+
 def link_within(items: DataFrame, matcher: Matcher, block: int = BLOCK) -> DataFrame:
     """Compare all items that share a bucket.
 
@@ -139,17 +158,7 @@ def link_within(items: DataFrame, matcher: Matcher, block: int = BLOCK) -> DataF
     of all items linked with it (each pair counts in one bucket only), and the
     edges ``id - label`` connect exactly the linked groups.
     """
-    rows = items.select("*", F.col("in.bucket").alias("buckets"), F.explode("in").alias("b")).drop("in")
-    parts = F.ceil(F.col("b.n") / F.lit(block)).cast("int")
-    rows = rows.select(
-        "*", F.col("b.bucket").alias("bucket"), parts.alias("parts"), F.pmod(F.xxhash64("id", "b.bucket"), parts).cast("int").alias("side")
-    ).drop("b")
-    # A tile compares two blocks of a bucket with each other, or one block with itself.
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    rows = rows.withColumns({
-        "across": F.col("side") != F.col("other"),
-        "tile": F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")),
-    }).drop("parts", "other")
+    rows = tiles(items.withColumn("buckets", F.col("in.bucket")), block)
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ready = []

@@ -17,14 +17,17 @@ so an equal segment yields an equal run.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from operator import ne
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.bucket_links import Items, crowded, link_within
+from chronoweave.llm.bucket_links import crowded, tiles
 from chronoweave.llm.components import connected_components
 from chronoweave.llm.shingles import BASE, INVERSE, mixed, powers
 from chronoweave.llm.storage import broadcast_if_small, checkpointed, read, written
@@ -104,12 +107,19 @@ def run_keys(words: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[n
     return np.concatenate([line, line[edge]]), keys.view(np.int64)
 
 
-def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines of some texts: text number, line number, hash, and the keys they are filed under.
+class Lines(NamedTuple):
+    """The lines of some texts that are not empty, without the spaces around them."""
 
-    Lines are taken without the spaces around them, and empty ones are left
-    out.  The keys of all lines follow each other; the last array says where
-    those of each line begin, and where the last end.  Lines under
+    text: np.ndarray  # number of the text
+    pos: np.ndarray  # number of the line in it
+    id: np.ndarray  # hash of the line
+
+
+def line_keys(texts: list[str], edits: int, least_chars: int, keys_of: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[Lines, np.ndarray, np.ndarray]:
+    """The lines of some texts, and the keys that some of them are filed under.
+
+    ``keys_of`` gets the hashes of all lines and says which ones need keys.  The
+    keys are given as two arrays, line hashes and keys.  Lines under
     ``least_chars`` characters have none.  All hashes come from running sums over
     the characters, so a substring costs the same whatever its length.
     """
@@ -136,6 +146,11 @@ def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarra
             out = mixed(out + np.asarray(x).astype(np.uint64))
         return mixed(out).view(np.int64)
 
+    lines = Lines(text, pos, hashed(starts, ends, ends - starts))
+    if keys_of is None:
+        return lines, pos[:0], lines.id[:0]
+    needed = keys_of(lines.id)
+    starts, ends, ids = starts[needed], ends[needed], lines.id[needed]
     word_starts, word_ends = _word_bounds(chars)
     first_word = np.searchsorted(word_starts, starts)
     count = np.searchsorted(word_starts, ends) - first_word
@@ -153,32 +168,110 @@ def line_keys(texts: list[str], edits: int, least_chars: int) -> tuple[np.ndarra
         # The last segments take one of the characters left over each.
         low = starts[long_] + base * i + np.maximum(extra - (parts - i), 0) + shift
         keys[:, k] = hashed(low, low + base + (i >= parts - extra), length, i)
-    line = np.concatenate([np.repeat(long_, len(moves)), run_line])
-    order = np.argsort(line, kind="stable")
-    begins = np.searchsorted(line[order], np.arange(len(size) + 1))
-    return text, pos, hashed(starts, ends, size), np.concatenate([keys.ravel(), runs])[order], begins
-
+    return lines, ids[np.concatenate([np.repeat(long_, len(moves)), run_line])], np.concatenate([keys.ravel(), runs])
+
+
+def _blocks(texts: list[str], size: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Where groups of texts of about ``size`` characters begin and end."""
+    low = held = 0
+    for high, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or high == len(texts):
+            yield low, high
+            low, held = high, 0
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place and hash of every line."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for low, high in _blocks(texts):
+            lines, _, _ = line_keys(texts[low:high], 0, 0)
+            at = pa.array(lines.text + low)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(at), batch.column("document").take(at), pa.array(lines.pos.astype(np.int32)), pa.array(lines.id)],
+                ["doc_id", "document", "pos", "id"],
+            )
+
+
+def _keys(edits: int, least_chars: int, bits: int):
+    """File lines under their keys: rows of ``part``, the first ``bits`` bits of the keys, with many sorted ``keys`` and their line ``ids`` as bytes."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filed: set[int] = set()
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def new(ids: np.ndarray) -> np.ndarray:
+            """Lines that this task has not filed yet, as a line may occur in very many documents."""
+            _, first = np.unique(ids, return_index=True)
+            out = np.array([k for k, x in zip(first.tolist(), ids[first].tolist()) if x not in filed], np.int64)
+            filed.update(ids[out].tolist())
+            return out
+
+        def packed() -> pa.RecordBatch:
+            ids, keys = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            keys = keys.view(np.uint64)
+            order = np.argsort(keys)
+            ids, keys = ids[order], keys[order]
+            part = (keys >> np.uint64(64 - bits)).astype(np.int32)
+            cuts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+            parts = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (keys, ids)]
+            return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), *map(pa.array, parts)], ["part", "keys", "ids"])
 
-def _lines(edits: int, least_chars: int):
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            low = 0
-            while low < len(texts):
-                high, size = low, 0
-                while high < len(texts) and (high == low or size + len(texts[high]) < 1 << 16):
-                    size += len(texts[high])
-                    high += 1
-                text, pos, ids, keys, begins = line_keys(texts[low:high], edits, least_chars)
-                at = pa.array(text + low)
-                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(keys))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(at), batch.column("document").take(at), pa.array(pos.astype(np.int32)), pa.array(ids), lists],
-                    ["doc_id", "document", "pos", "id", "keys"],
-                )
-                low = high
-
-    return split
+            for low, high in _blocks(texts):
+                _, ids, keys = line_keys(texts[low:high], edits, least_chars, new)
+                if len(ids):
+                    held.append((ids, keys))
+                if sum(len(x) for x, _ in held) >= 1 << 21:
+                    yield packed()
+        if held:
+            yield packed()
+
+    return file
+
+
+def shared_keys(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of arrays of keys and ids, those pairs whose key comes with several ids; a pair may be given more than once.
+
+    One id is remembered for each key, so memory follows the number of keys,
+    not the ids of a frequent one.
+    """
+    none = np.zeros(0, np.int64)
+    keys, first, told = none, none, np.zeros(0, bool)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        nonlocal keys, first, told
+        all_keys, all_ids = (np.concatenate([x, *y]) for x, y in zip((keys, first), zip(*held)))
+        held.clear()
+        known = len(keys)
+        order = np.argsort(all_keys, kind="stable")
+        all_keys, all_ids = all_keys[order], all_ids[order]
+        start = np.flatnonzero(np.concatenate([[True], all_keys[1:] != all_keys[:-1]]))
+        group = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(order))))
+        other = all_ids != all_ids[start][group]
+        was_told = np.zeros(len(start), bool)
+        was_told[group[order < known]] = told
+        shared = np.bincount(group[other], minlength=len(start)) > 0
+        other[start[shared & ~was_told]] = True
+        keys, first, told = all_keys[start], all_ids[start], was_told | shared
+        return all_keys[other], all_ids[other]
+
+    for block in blocks:
+        held.append(block)
+        if sum(len(x) for x, _ in held) >= max(1 << 18, len(keys)):
+            yield merged()
+    if held:
+        yield merged()
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (tuple(np.frombuffer(x.as_py(), np.int64) for x in row) for batch in batches for row in zip(batch.column("keys"), batch.column("ids")))
+    for keys, ids in shared_keys(blocks):
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], ["bucket", "id"])
 
 
 def _common(a: str, b: str) -> int:
@@ -231,56 +324,130 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 def within_word_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether ``a`` turns into ``b`` by at most ``edits`` inserted, removed or replaced words.
 
-    For each number of edits the furthest place reached on every diagonal is
-    kept, so the work follows the edits that are there, not the lines' length.
+    Two integers hold, bit by bit, where the distance rises and falls along
+    ``a``; each word of ``b`` updates all of them at once.
     """
-    goal = len(b) - len(a)
-    if abs(goal) > edits:
+    if abs(len(a) - len(b)) > edits:
         return False
-    reached = {0: -1}
-    for done in range(edits + 1):
-        front: dict[int, int] = {}
-        for shift in range(-done, done + 1):
-            i = max(reached.get(shift, -2) + 1, reached.get(shift + 1, -2) + 1, reached.get(shift - 1, -2))
-            i = min(i, len(a), len(b) - shift)
-            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
-                i += 1
-            front[shift] = i
-        if front.get(goal, -1) >= len(a):
-            return True
-        reached = front
-    return False
+    start = _common(a, b)
+    a, b = a[start:], b[start:]
+    end = _common(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if max(len(a), len(b)) <= edits or len(a) == len(b) and sum(map(ne, a, b)) <= edits:
+        return True
+    places: dict[str, int] = {}
+    for j, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << j
+    full, distance = (1 << len(a)) - 1, len(a)
+    rises, falls = full, 0
+    for left, word in zip(range(len(b) - 1, -1, -1), b):
+        equal = places.get(word, 0)
+        along = ((equal & rises) + rises ^ rises) | equal
+        up, down = falls | full & ~(along | rises), rises & along
+        distance += (up >> len(a) - 1 & 1) - (down >> len(a) - 1 & 1)
+        if distance - left > edits:
+            return False
+        up, down = up << 1 | 1, down << 1
+        rises, falls = full & (down | ~(equal | falls | up)), full & up & (equal | falls)
+    return distance <= edits
+
+
+def _whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by tile, cut such that no tile is in two of them."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        tile = held["tile"].to_numpy()
+        cut = np.searchsorted(tile, tile[-1]) if len(tile) else 0
+        if cut:
+            yield held[:cut]
+            held = held[cut:].reset_index(drop=True)
+    if held is not None and len(held):
+        yield held
+
+
+def _profiles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line, how many characters and how many words fall into each of 32 classes, and its number of words.
+
+    Spaces do not count.  An edit changes two of these numbers by one at most.
+    """
+    chars = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    line = np.repeat(np.arange(len(lines)), [len(x) + 1 for x in lines])
+    codes = mixed(chars.astype(np.uint64))
+    solid = (chars != 10) & (chars != 32)
+
+    def counted(owner: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        return np.bincount(owner * 32 + (kind & np.uint64(31)).astype(np.int64), minlength=32 * len(lines)).reshape(-1, 32).astype(np.int16)
+
+    starts, ends = _word_bounds(chars)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
+    words = counted(line[starts], mixed(sums[ends] - sums[starts]))
+    return counted(line[solid], codes[solid]), words, words.sum(1)
+
+
+def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
+    """Pairs of line ids that connect all near copies within the tiles of ``tiles(tile, id, side, across, line)``.
+
+    All pairs of a tile are compared by their character and word counts, many
+    at a time; only those that can be close are compared in full, unless
+    earlier pairs connect them already.
+    """
+    ids, first, item = np.unique(tiles["id"].to_numpy(), return_index=True, return_inverse=True)
+    lines = tiles["line"].to_numpy()[first].tolist()
+    chars, words, size = _profiles(lines)
+    most = np.maximum(size // SEGMENT_WORDS - 1, 0)
+    tile, side, across = (tiles[c].to_numpy() for c in ("tile", "side", "across"))
+    place = np.arange(len(tile))
+    later = np.searchsorted(tile, tile, side="right") - place - 1
+    split: dict[int, tuple[list[str], set[str]]] = {}
+    head = list(range(len(ids)))
+    found = []
+
+    def top(k: int) -> int:
+        while head[k] != k:
+            head[k] = head[head[k]]
+            k = head[k]
+        return k
+
+    def close(a: int, b: int) -> bool:
+        if size[a] > size[b]:
+            a, b = b, a
+        for k in (a, b):
+            if k not in split:
+                split[k] = (w := _WORDS.findall(lines[k])), set(w)
+        lost = max(len(split[a][1] - split[b][1]), len(split[b][1] - split[a][1]))
+        # Each word that only one of the lines has takes an edit, and an edit changes three words at most.
+        if lost > max(most[a], 3 * edits):
+            return False
+        return lost <= most[a] and within_word_edits(split[a][0], split[b][0], int(most[a])) or within_edits(lines[a], lines[b], edits)
+
+    low = 0
+    reach = np.cumsum(later)
+    while low < len(tile):
+        high = max(low + 1, int(np.searchsorted(reach, (reach[low - 1] if low else 0) + (1 << 16), side="right")))
+        n = later[low:high]
+        i = np.repeat(place[low:high], n)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
+        i, j = (x[~across[i] | (side[i] != side[j])] for x in (i, j))
+        a, b = item[i], item[j]
+        few = np.minimum(most[a], most[b])
+        near = np.abs(chars[a] - chars[b]).sum(1) <= 2 * edits
+        wordy = np.flatnonzero(~near & (few > 0))
+        near[wordy] = np.abs(words[a[wordy]] - words[b[wordy]]).sum(1) <= 2 * few[wordy]
+        for x, y in zip(a[near].tolist(), b[near].tolist()):
+            if (p := top(x)) != (q := top(y)) and close(x, y):
+                head[max(p, q)] = min(p, q)
+                found.append((int(ids[x]), int(ids[y])))
+        low = high
+    return found
 
 
 def _near(edits: int):
-    def match(items: Items) -> np.ndarray:
-        """Links enough to connect each group; pairs already connected are not compared."""
-        lines = items["line"].tolist()
-        words = [_WORDS.findall(x) for x in lines]
-        used = [set(x) for x in words]
-        order = np.argsort([len(x) for x in words], kind="stable")
-        group = list(range(len(lines)))
-        linked = np.zeros((len(lines), len(lines)), bool)
-
-        def close(i: int, j: int, most: int) -> bool:
-            # Each word that only one of the lines has takes an edit, and an edit changes three words at most.
-            lost = len(used[i] - used[j])
-            if lost > max(most, 3 * edits):
-                return False
-            return lost <= most and within_word_edits(words[i], words[j], most) or within_edits(lines[i], lines[j], edits)
-
-        for at, i in enumerate(order):
-            most = word_edits(len(words[i]))
-            for j in order[at + 1 :]:
-                if len(words[j]) - len(words[i]) > max(most, 2 * edits):
-                    break
-                if group[i] != group[j] and close(i, j, most):
-                    linked[i, j] = linked[j, i] = True
-                    old, new = group[j], group[i]
-                    group = [new if g == old else g for g in group]
-        return linked
-
-    return match
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tiles in _whole_tiles(batches):
+            yield pd.DataFrame(near_pairs(tiles, edits), columns=["a", "b"], dtype="int64")
+
+    return compare
 
 
 def _document(docs: DataFrame) -> Column:
@@ -295,23 +462,29 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST
     the line that comes first by doc_id and place is not listed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _document(docs).alias("document"), F.col("text").cast("string").alias("text")).where("text is not null")
-    lines = texts.mapInArrow(_lines(edits, least_chars), "doc_id long, document long, pos int, id long, keys array<long>")
-    lines = written(lines.select(F.struct("doc_id", "document", "pos").alias("place"), "id", "keys"), "lines")
+    lines = texts.mapInArrow(_places, "doc_id long, document long, pos int, id long")
+    lines = written(lines.select(F.struct("doc_id", "document", "pos").alias("place"), "id"), "lines")
+    classes = written(lines.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "line_classes")
 
-    filed = lines.select("id", F.explode("keys").alias("bucket")).where("bucket != 0")
-    shared = checkpointed(filed.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").select("bucket"))
-    candidates = crowded(filed.join(broadcast_if_small(shared), "bucket"))
-    classes = lines.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    classes = written(classes, "line_classes")
+    # Most keys belong to one line.  All are shuffled once, packed by the first bits of the key, and only shared ones become rows.
+    bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    packed = texts.mapInArrow(_keys(edits, least_chars, bits), "part int, keys binary, ids binary").repartitionById(1 << bits, "part")
+    shared = written(packed.select("keys", "ids").mapInArrow(_shared, "bucket long, id long"), "shared_keys")
+    candidates = written(crowded(shared), "line_candidates")
 
     # The text of a candidate comes from the document that has it first.
-    wanted = candidates.join(classes, "id").groupBy("first.document").agg(F.collect_list(F.struct("first.pos", "id", "in")).alias("wanted"))
-    wanted = broadcast_if_small(checkpointed(wanted), 200_000)
-    picked = F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), w["in"].alias("in"), F.trim(F.get("lines", w["pos"])).alias("line")))
-    items = texts.join(wanted, "document").withColumn("lines", F.split("text", "\n")).select(picked.alias("picked")).select(F.inline("picked")).withColumn("weight", F.lit(1))
-    found = checkpointed(link_within(items, _near(edits)))
-
-    groups = connected_components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
+    wanted = candidates.select("id").join(classes, "id").groupBy("first.document").agg(F.collect_list(F.struct("first.pos", "id")).alias("wanted"))
+    wanted = checkpointed(wanted)
+    if candidates.count() <= 1_000_000:
+        # As many places and ids as there are candidates.
+        wanted = F.broadcast(wanted)
+    picked = F.transform("wanted", lambda w: F.struct(w["id"].alias("id"), F.trim(F.get("lines", w["pos"])).alias("line")))
+    # Rows equal in doc_id and text have the same lines.
+    told = texts.join(wanted, "document").withColumn("lines", F.split("text", "\n")).select(F.inline(picked)).dropDuplicates(["id"])
+    items = tiles(candidates.join(told, "id")).select("tile", "id", "side", "across", "line")
+    found = items.repartition("tile").sortWithinPartitions("tile").mapInPandas(_near(edits), "a long, b long")
+
+    groups = connected_components(checkpointed(found))
     near = groups.join(classes, "id")
     heads = near.groupBy("component").agg(F.min("first").alias("head"))
     near = near.join(heads, "component").select("id", "head")

@@ -10,7 +10,7 @@ import pytest
 
 from chronoweave.llm.embedding_dedup import embedding_groups
 from chronoweave.llm.jaccard_join import jaccard_groups, one_per_group
-from chronoweave.llm.line_dedup import drop_repeated_lines, within_edits, within_word_edits, word_edits
+from chronoweave.llm.line_dedup import drop_repeated_lines, shared_keys, within_edits, within_word_edits, word_edits
 
 
 def components(nodes, links):
@@ -171,3 +171,13 @@ def test_long_lines_repeat_though_words_differ(spark):
         want |= {6000 + k: 0, 7000 + k: 1}
     got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.lines_removed for r in got} == want
+
+
+def test_shared_keys_need_two_ids():
+    rng = np.random.default_rng(3)
+    blocks = [(np.sort(rng.integers(0, 300_000, n)), rng.integers(0, 4, n)) for n in (200_000, 100_000, 5, 150_000, 300_000)]
+    ids_of = {}
+    for k, i in zip(*(np.concatenate(x).tolist() for x in zip(*blocks))):
+        ids_of.setdefault(k, set()).add(i)
+    got = {pair for keys, ids in shared_keys(iter(blocks)) for pair in zip(keys.tolist(), ids.tolist())}
+    assert got == {(k, i) for k, ids in ids_of.items() if len(ids) > 1 for i in ids}
