@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import textwrap
 from collections import Counter
 
 import corpus_pipeline
-from chronoweave.llm.licence_scan import file_licences
+from chronoweave.llm.licence_scan import TEMPLATES, TEXTS, file_licences, match_statements
 from chronoweave.llm.source_mix import mix_sources
 
 
@@ -50,6 +53,44 @@ def test_files_inherit_the_nearest_licence(spark):
     assert file_licences(table.limit(0)).count() == 0
 
 
+def plain_words(text):
+    return [x for x in re.split(r"[^\w.-]+|_", re.sub(r"[.,;:]+(\s|$)", " ", text.lower())) if x]
+
+
+def test_full_texts_get_their_own_licence(spark):
+    """Headers and licence files made up for the test from full texts, wrapped anew and with copyright lines."""
+    holder = "Copyright (c) 2021, Jane Example and others. All rights reserved."
+    files, want = [], {}
+    for k, (licence, text) in enumerate(TEXTS):
+        wrapped = textwrap.wrap(text, 60 + k)
+        files.append((f"whole{k}/LICENSE", "\n".join([holder, "", *wrapped])))
+        files.append((f"header{k}/x.py", "\n".join(["# " + x for x in [holder, *wrapped]] + ["import os", "print(1)"])))
+        want[f"whole{k}/LICENSE"] = want[f"header{k}/x.py"] = licence
+        files.append((f"whole{k}/deep/er/y.py", "code"))
+        want[f"whole{k}/deep/er/y.py"] = licence
+    files += [("own/COPYING", "All rights reserved."), ("own/z.py", "# All rights reserved\ncode")]
+    want |= {"own/COPYING": "LicenseRef-Proprietary", "own/z.py": "LicenseRef-Proprietary"}
+    got = {r.path: r for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {k: r.licence for k, r in got.items()} == want
+
+
+def test_cosines_equal_a_plain_computation(spark):
+    statements = ["Released under the MIT License, see there", "Licensed under CC BY 4.0", "copyright of nobody", " ".join(TEXTS[0][1].split()[:90])]
+    got = {r.statement: r for r in match_statements(spark.createDataFrame([(x,) for x in statements], "statement string"), TEMPLATES).collect()}
+    known = [Counter(plain_words(text)) for _, text in TEMPLATES]
+    told = [Counter(plain_words(x)) for x in statements]
+    df = Counter(x for words in known + told for x in words)
+    n = len(known) + len(told)
+    seen = set().union(*known)
+    weight = lambda words: {x: tf * (math.log((n + 1) / ((df[x] if x in seen else 1) + 1)) + 1) for x, tf in words.items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    for text, words in zip(statements, told):
+        v = weight(words)
+        cosines = [sum(v.get(x, 0) * y for x, y in u.items()) / length(u) / length(v) for u in map(weight, known)]
+        if max(cosines) > 0:
+            assert abs(got[text].cosine - max(cosines)) < 1e-9 and got[text].licence == TEMPLATES[cosines.index(max(cosines))][0]
+
+
 def test_pipeline_drops_copies_and_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(8)
     text = lambda: "\n".join(" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(6))
