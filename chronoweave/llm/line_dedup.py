@@ -367,22 +367,25 @@ def _whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _profiles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line, how many characters and how many words fall into each of 32 classes, and its number of words.
+    """For each line, how many characters fall into each of 32 classes and words into each of 128, and its number of words.
 
     Spaces do not count.  An edit changes two of these numbers by one at most.
     """
-    chars = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    line = np.repeat(np.arange(len(lines)), [len(x) + 1 for x in lines])
-    codes = mixed(chars.astype(np.uint64))
-    solid = (chars != 10) & (chars != 32)
-
-    def counted(owner: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        return np.bincount(owner * 32 + (kind & np.uint64(31)).astype(np.int64), minlength=32 * len(lines)).reshape(-1, 32).astype(np.int16)
-
-    starts, ends = _word_bounds(chars)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
-    words = counted(line[starts], mixed(sums[ends] - sums[starts]))
-    return counted(line[solid], codes[solid]), words, words.sum(1)
+    found = []
+    for low, high in _blocks(lines):
+        chars = np.frombuffer("\n".join([*lines[low:high], ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        line = np.repeat(np.arange(high - low), [len(x) + 1 for x in lines[low:high]])
+        codes = mixed(chars.astype(np.uint64))
+        solid = (chars != 10) & (chars != 32)
+        starts, ends = _word_bounds(chars)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes)])
+        counts = []
+        for n, owner, kind in ((32, line[solid], codes[solid]), (128, line[starts], mixed(sums[ends] - sums[starts]))):
+            classes = owner * n + (kind % np.uint64(n)).astype(np.int64)
+            counts.append(np.bincount(classes, minlength=n * (high - low)).reshape(-1, n).astype(np.int16))
+        found.append(counts)
+    chars_in, words_in = map(np.concatenate, zip(*found))
+    return chars_in, words_in, words_in.sum(1, dtype=np.int64)
 
 
 def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
@@ -412,6 +415,8 @@ def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
     def close(a: int, b: int) -> bool:
         if size[a] > size[b]:
             a, b = b, a
+        if len(split) > 1000:
+            split.clear()
         for k in (a, b):
             if k not in split:
                 split[k] = (w := _WORDS.findall(lines[k])), set(w)
