@@ -389,7 +389,7 @@ def _profiles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
-    """Pairs of line ids that connect all near copies within the tiles of ``tiles(tile, id, side, across, line)``.
+    """Each near copy within the tiles of ``tiles(tile, id, side, across, line)``, paired with the least id of its group.
 
     All pairs of a tile are compared by their character and word counts, many
     at a time; only those that can be close are compared in full, unless
@@ -404,7 +404,6 @@ def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
     later = np.searchsorted(tile, tile, side="right") - place - 1
     split: dict[int, tuple[list[str], set[str]]] = {}
     head = list(range(len(ids)))
-    found = []
 
     def top(k: int) -> int:
         while head[k] != k:
@@ -442,9 +441,8 @@ def near_pairs(tiles: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
         for x, y in zip(a[near].tolist(), b[near].tolist()):
             if (p := top(x)) != (q := top(y)) and close(x, y):
                 head[max(p, q)] = min(p, q)
-                found.append((int(ids[x]), int(ids[y])))
         low = high
-    return found
+    return [(int(ids[k]), int(ids[top(k)])) for k in range(len(ids)) if head[k] != k]
 
 
 def _near(edits: int):
