@@ -57,6 +57,7 @@ def merged_table_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 
 #: Folders over which the owners of a stored table are spread.
 OWNER_BUCKETS = 64
+MERGED_TABLE = "owner string, start double, end double, n_ranges long, bucket int"
 
 
 def _write_merged(ranges: DataFrame, path: str) -> None:
@@ -84,7 +85,7 @@ def add_to_merged_ranges(new: DataFrame, path: str) -> None:
     replaced.
     """
     spark = new.sparkSession
-    stored = spark.read.schema("owner string, start double, end double, n_ranges long, bucket int").parquet(path)
+    stored = spark.read.schema(MERGED_TABLE).parquet(path)
     # At most one number for every folder.
     touched = [r["bucket"] for r in new.select(owner_bucket().alias("bucket")).distinct().collect()]
     merged = iv.merge_intervals_incremental(stored.filter(F.col("bucket").isin(touched)), new, "owner", "start", "end")
@@ -102,7 +103,7 @@ def merge_ranges_incremental(
     path = (out_dir or run_folder(spark, "merge_ranges_incremental")).rstrip("/") + "/merged"
     store_merged_ranges(v.filter(F.col("loaded_at") < F.lit(cutoff)), path)
     add_to_merged_ranges(v.filter(F.col("loaded_at") >= F.lit(cutoff)), path)
-    return spark.read.schema("owner string, start double, end double, n_ranges long").parquet(path)
+    return spark.read.schema(MERGED_TABLE).parquet(path).drop("bucket")
 
 
 def range_covered_length(spark: SparkSession, data_dir: str) -> DataFrame:
