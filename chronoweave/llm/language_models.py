@@ -8,9 +8,9 @@ it is counted from.  The models are stored as sorted arrays of these numbers
 with a column of probabilities for each language, and all languages are scored
 in one search.
 
-The language with the lowest cross-entropy per character wins.  A bounded
-sample of the learnt rows then tells how sure a lead makes that choice, and how
-high a cross-entropy still belongs to the language.
+The language with the lowest cross-entropy per character wins.  The learnt
+texts, all scored by the finished models, tell how sure a lead makes that
+choice, and how high a cross-entropy still belongs to the language.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoweave.llm.storage import read
+from chronoweave.llm.storage import read, written
 
 ORDER, BITS = 4, 6
 #: Characters that are scored together; longer texts are scored in such parts.
 BLOCK = 1 << 20
-#: About how many learnt rows the calibration looks at.
-CALIBRATED = 20_000
-#: Share of the calibration rows whose cross-entropy counts as too high for their language.
+#: What a lead of one nat may be worth; the calibration takes the best.
+TRUSTS = 2.0 ** -np.arange(0, 12)
+#: Steps for each factor of e in which the calibration counts values to find quantiles.
+STEPS = 10_000
+#: Share of the learnt rows whose cross-entropy counts as too high for their language.
 REJECTED = 0.001
 #: The language of texts without letters.
 UNKNOWN = "und"
@@ -182,6 +184,10 @@ def cross_entropies(levels: list[Level], texts: list[str | None]) -> tuple[np.nd
     return -sums / np.maximum(sizes, 1)[:, None], sizes
 
 
+#: Columns of :func:`known_leads`.
+LEADS = pa.schema({"truth": pa.int64(), "size": pa.int64(), "own": pa.float64(), "best": pa.int64(), "lowest": pa.float64(), "second": pa.float64(), "losses": pa.list_(pa.float64())})
+
+
 class Calibration(NamedTuple):
     """How cross-entropies turn into a score and a rejection."""
 
@@ -200,40 +206,65 @@ def verdicts(entropy: np.ndarray, sizes: np.ndarray, fit: Calibration) -> tuple[
     return best, score, above
 
 
-def calibrate(entropy: np.ndarray, sizes: np.ndarray, truth: np.ndarray) -> Calibration:
-    """Fit the calibration to texts of known language (column numbers in ``truth``)."""
-    columns = entropy.shape[1]
-    own = entropy[np.arange(len(truth)), truth]
-    n = np.bincount(truth, minlength=columns)
-    everywhere = own.mean() if len(own) else 0.0
-    usual = np.where(n > 0, np.bincount(truth, own, columns) / np.maximum(n, 1), everywhere)
-    squares = np.bincount(truth, (own - usual[truth]) ** 2 * sizes, columns)
-    fit = Calibration(1.0, usual, np.sqrt((squares + 1) / (n + 1)), np.inf)
-    if not len(truth):
-        return fit
+def known_leads(entropy: np.ndarray, sizes: np.ndarray, truth: np.ndarray) -> dict[str, np.ndarray]:
+    """What :func:`calibrate` needs of texts whose language (column numbers in ``truth``) is known, a value per text."""
+    rows = np.arange(len(truth))
+    own, best = entropy[rows, truth], entropy.argmin(1)
     lead = (entropy - own[:, None]) * sizes[:, None]
-    # One made-up miss keeps a sample without misses from full trust in any lead.
-    loss = {t: np.log(np.exp(np.minimum(-t * lead, 500)).sum(1)).sum() + t * np.median(np.partition(lead, 1, 1)[:, 1] if columns > 1 else 0) for t in 2.0 ** -np.arange(0, 12)}
-    fit = fit._replace(trust=min(loss, key=loss.get))
-    return fit._replace(limit=float(np.quantile(verdicts(entropy, sizes, fit)[2], 1 - REJECTED)))
+    second = np.partition(lead, 1, 1)[:, 1] if entropy.shape[1] > 1 else np.zeros(len(truth))
+    losses = np.stack([np.log(np.exp(np.minimum(-t * lead, 500)).sum(1)) for t in TRUSTS], 1)
+    return {"truth": truth, "size": sizes, "own": own, "best": best, "lowest": entropy[rows, best], "second": second, "losses": losses}
 
 
-def identify_languages(docs: DataFrame, learnt: DataFrame, most_calibrated: int = CALIBRATED) -> DataFrame:
+def quantile(rows: DataFrame, value: Column, share: float) -> float:
+    """The quantile of a value over all rows, between the two nearest by their distance.
+
+    Rows are counted by steps of the value, of which there are few however many
+    rows.  A value is rounded up by less than a ten-thousandth of one plus its size.
+    """
+    step = F.ceil(F.signum(value) * F.log1p(F.abs(value)) * STEPS)
+    counts = rows.groupBy(step.alias("step")).count().toPandas().sort_values("step")
+    place = share * (counts["count"].sum() - 1)
+    nearest = np.searchsorted(counts["count"].cumsum().to_numpy(), [np.floor(place), np.ceil(place)], side="right")
+    found = counts["step"].to_numpy(float)[nearest] / STEPS
+    low, high = np.sign(found) * np.expm1(np.abs(found))
+    return float(low + (place % 1) * (high - low))
+
+
+def calibrate(leads: DataFrame, columns: int) -> Calibration:
+    """Fit the calibration to all rows of :func:`known_leads`, for models of ``columns`` languages."""
+    sums = {"n": F.count("*"), "own": F.sum("own"), "size": F.sum("size"), "first": F.sum(F.col("own") * F.col("size")), "square": F.sum(F.col("own") ** 2 * F.col("size"))}
+    losses = {f"loss{k}": F.sum(F.get("losses", F.lit(k))) for k in range(len(TRUSTS))}
+    by_truth = leads.groupBy("truth").agg(*[x.alias(name) for name, x in {**sums, **losses}.items()]).toPandas().set_index("truth")
+    by_truth = by_truth.reindex(range(columns), fill_value=0).astype(float)
+    n = by_truth["n"].to_numpy()
+    if not n.sum():
+        return Calibration(1.0, np.zeros(columns), np.ones(columns), np.inf)
+    usual = np.where(n > 0, by_truth["own"] / np.maximum(n, 1), by_truth["own"].sum() / n.sum())
+    squares = np.maximum(by_truth["square"] - 2 * usual * by_truth["first"] + usual ** 2 * by_truth["size"], 0).to_numpy()
+    spread = np.sqrt((squares + 1) / (n + 1))
+    # One made-up miss keeps texts without misses from full trust in any lead.
+    loss = by_truth[list(losses)].sum().to_numpy() + TRUSTS * quantile(leads, F.col("second"), 0.5)
+    usual_of, spread_of = (F.get(F.array(*map(F.lit, x.tolist())), F.col("best")) for x in (usual, spread))
+    above = (F.col("lowest") - usual_of) * F.sqrt("size") / spread_of
+    return Calibration(float(TRUSTS[loss.argmin()]), usual, spread, quantile(leads, above, 1 - REJECTED))
+
+
+def identify_languages(docs: DataFrame, learnt: DataFrame) -> DataFrame:
     """Find the language of every text of ``docs(doc_id, text)`` among those of ``learnt(doc_id, lang, text)``.
 
     Returns ``doc_id``; ``lang``; ``score``, the calibrated probability of that
     language from 0 to 1; ``cross_entropy`` per character; and ``rejected``,
     whether that is too high for a text of the language.
 
-    All rows of ``learnt`` with a text and a language are counted; about
-    ``most_calibrated`` of them, picked by a hash of the id, set the score and
-    the rejection.  Texts without a letter and null texts are ``und`` with a
+    All rows of ``learnt`` with a text and a language are counted, and all of
+    them set the score and the rejection.  Texts without a letter and null texts are ``und`` with a
     score of 0, and so are all texts if nothing was learnt.  On a tie the
     language first in the alphabet wins.  Repeated rows are treated alike, and
     other columns are ignored.
     """
     spark = docs.sparkSession
-    known = learnt.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
+    known = learnt.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
     # Bounded by the number of languages times 2^24, see above.
     names, levels = fit_models(counts) if len(counts := gram_counts(known).toPandas()) else ([], [])
     shared = spark.sparkContext.broadcast(levels)
@@ -241,15 +272,17 @@ def identify_languages(docs: DataFrame, learnt: DataFrame, most_calibrated: int
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entropy, sizes = cross_entropies(shared.value, batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(sizes), pa.array(list(entropy), pa.list_(pa.float64()))], ["lang", "size", "entropy"])
+            full = sizes > 0
+            truth = np.searchsorted(names, batch.column("lang").to_numpy(zero_copy_only=False).astype(str))
+            found = known_leads(entropy[full], sizes[full], truth[full])
+            found["losses"] = list(found["losses"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) if len(x) else pa.array([], LEADS.field(name).type) for name, x in found.items()], schema=LEADS)
 
     fit = None
     if names:
-        share = min(1.0, most_calibrated / max(known.count(), 1))
-        picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", "text")
-        sample = picked.mapInArrow(measure, "lang string, size long, entropy array<double>").where("size > 0").toPandas()
-        entropy = np.array(sample["entropy"].tolist(), float).reshape(-1, len(names))
-        fit = calibrate(entropy, sample["size"].to_numpy(np.int64), np.searchsorted(names, sample["lang"].to_numpy(str)))
+        # Written once, as the calibration reads it several times: a few numbers for each text.
+        leads = known.select("lang", "text").mapInArrow(measure, "truth long, size long, own double, best long, lowest double, second double, losses array<double>")
+        fit = calibrate(written(leads, "language_calibration"), len(names))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -81,6 +81,21 @@ def test_held_out_texts_and_odd_rows(spark, monkeypatch):
     assert sum(r.rejected for r in got if r.doc_id is not None and r.doc_id < 500) <= 5
 
 
+def test_every_learnt_text_calibrates(spark):
+    rng = np.random.default_rng(2)
+    truth, sizes = rng.integers(0, 3, 30_000), rng.integers(5, 400, 30_000)
+    entropy = rng.normal(3, 0.2, (30_000, 3))
+    entropy[np.arange(30_000), truth] -= 0.9
+    found = lm.known_leads(entropy, sizes, truth)
+    fit = lm.calibrate(spark.createDataFrame(pd.DataFrame({**found, "losses": found["losses"].tolist()})), 4)
+    own = found["own"]
+    usual = np.array([own[truth == k].mean() for k in range(3)] + [own.mean()])
+    spread = np.sqrt([(((own - usual[k]) ** 2 * sizes)[truth == k].sum() + 1) / ((truth == k).sum() + 1) for k in range(4)])
+    assert np.allclose(fit.usual, usual) and np.allclose(fit.spread, spread)
+    _, _, above = lm.verdicts(entropy, sizes, fit)
+    assert abs(fit.limit - np.quantile(above, 1 - lm.REJECTED)) < 1e-3 and (above > fit.limit).sum() == 30
+
+
 def test_nothing_learnt_and_no_texts(spark):
     schema = "doc_id long, lang string, text string"
     some, none = spark.createDataFrame([(1, None, "words")], schema), spark.createDataFrame([], schema)
